@@ -23,7 +23,8 @@ def edited_flag(raw, mode: str = "edit_time") -> Column:
         return raw.isNotNull()
     if mode != "edit_time":
         raise ValueError(f"edited mode must be one of {EDITED_MODES}, not {mode!r}")
-    return F.coalesce(F.lower(F.trim(raw)) != F.lit("false"), F.lit(False))
+    stripped = F.regexp_replace(raw, r"^\s+|\s+$", "")
+    return F.coalesce(F.lower(stripped) != F.lit("false"), F.lit(False))
 
 
 def author_to_string(author) -> Column:

@@ -217,3 +217,162 @@ def partition_path(spark: SparkSession, root: str, landing_root: str = "landing"
                        .alias("post_path"),
                        landing.partition_path(landing_root, F.col("community"), F.col("run_date"), "comment")
                        .alias("comment_path"))
+
+
+# DuckDB statements of what the collection jobs return, over views named
+# after the tables; tests compare the Spark jobs with them.
+INGEST_POSTS_SQL = "SELECT * FROM post_dumps"
+INGEST_COMMENTS_SQL = "SELECT * FROM comment_dumps"
+
+COUNT_ROWS_SQL = """
+SELECT 'post_dumps' AS name, count(*) AS rows FROM post_dumps
+UNION ALL SELECT 'comment_dumps', count(*) FROM comment_dumps
+"""
+
+COUNT_DISTINCT_KEYS_SQL = """
+SELECT 'post_dumps' AS name, count(DISTINCT id) AS keys FROM post_dumps
+UNION ALL SELECT 'comment_dumps', count(DISTINCT id) FROM comment_dumps
+"""
+
+LATEST_POST_VERSIONS_SQL = """
+SELECT id, score, num_comments, author, edited, community, fetched_at,
+       min(fetched_at) OVER (PARTITION BY id) AS first_seen
+FROM post_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+"""
+
+LATEST_COMMENT_VERSIONS_SQL = """
+SELECT id, post_id, parent_id, score, edited, author, fetched_at,
+       count(DISTINCT fetched_at) OVER (PARTITION BY id) AS fetches
+FROM comment_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+"""
+
+_NODES_SQL = """
+WITH RECURSIVE latest AS (SELECT * FROM comment_dumps
+                QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+nodes AS (SELECT l.id, l.post_id, starts_with(l.parent_id, 't3_') AS top_level,
+                 CASE WHEN starts_with(l.parent_id, 't1_') AND p.id IS NOT NULL
+                      THEN substr(l.parent_id, 4) END AS parent
+          FROM latest l LEFT JOIN latest p ON p.id = substr(l.parent_id, 4)
+                                          AND starts_with(l.parent_id, 't1_'))
+"""
+
+COUNT_REPLIES_SQL = _NODES_SQL + """,
+anc(id, anc) AS (SELECT id, parent FROM nodes WHERE parent IS NOT NULL
+                 UNION ALL
+                 SELECT a.id, n.parent FROM anc a JOIN nodes n ON n.id = a.anc
+                 WHERE n.parent IS NOT NULL)
+SELECT n.id, n.post_id, coalesce(c.k, 0) AS num_replies
+FROM nodes n LEFT JOIN (SELECT anc, count(*) AS k FROM anc GROUP BY 1) c ON c.anc = n.id
+"""
+
+COMMENT_DEPTH_SQL = _NODES_SQL + """,
+walk(id, cur, depth) AS (SELECT id, id, 1 FROM nodes
+                         UNION ALL
+                         SELECT w.id, n.parent, w.depth + 1 FROM walk w JOIN nodes n ON n.id = w.cur
+                         WHERE n.parent IS NOT NULL)
+SELECT n.id, n.post_id, w.depth, w.cur AS root_id, t.top_level AS complete
+FROM (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY id ORDER BY depth DESC) = 1) w
+JOIN nodes n ON n.id = w.id JOIN nodes t ON t.id = w.cur
+"""
+
+PROJECT_POSTS_SQL = """
+SELECT id, title, score, num_comments, coalesce(author, 'None') AS author, created_utc, url,
+       upvote_ratio, over_18, coalesce(lower(regexp_replace(edited, '^\\s+|\\s+$', '', 'g')) <> 'false', false) AS edited, spoiler,
+       stickied, selftext
+FROM post_dumps
+"""
+
+TOP_LISTING_SQL = """
+SELECT DISTINCT community, fetched_at, id, listing_pos, rnk AS rank FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY community, fetched_at ORDER BY listing_pos, id) AS rnk
+  FROM post_dumps) WHERE rnk <= 50
+"""
+
+_WINDOW = ("epoch(TIMESTAMPTZ '2024-02-01 00:00:00+00')", "epoch(TIMESTAMPTZ '2024-02-08 00:00:00+00')")
+
+FILTER_POST_WINDOW_SQL = f"""
+SELECT id, created_utc, fetched_at, community FROM post_dumps
+WHERE created_utc > {_WINDOW[0]} AND created_utc < {_WINDOW[1]}
+"""
+
+FILTER_COMMENT_WINDOW_SQL = f"""
+SELECT id, post_id, created_utc, fetched_at FROM comment_dumps
+WHERE created_utc > {_WINDOW[0]} AND created_utc < {_WINDOW[1]}
+"""
+
+COMMENTS_OF_KEPT_POSTS_SQL = f"""
+WITH top AS (SELECT DISTINCT id, created_utc FROM (
+    SELECT *, dense_rank() OVER (PARTITION BY community, fetched_at ORDER BY listing_pos, id) AS rnk
+    FROM post_dumps) WHERE rnk <= 50),
+kept AS (SELECT DISTINCT id FROM top WHERE created_utc > {_WINDOW[0]} AND created_utc < {_WINDOW[1]})
+SELECT id, post_id, fetched_at FROM comment_dumps WHERE post_id IN (SELECT id FROM kept)
+"""
+
+HIGH_WATER_MARK_SQL = """
+SELECT community, make_timestamp(CAST(round(max(created_utc) * 1000000) AS BIGINT)) AS mark
+FROM post_dumps GROUP BY 1
+"""
+
+RESOLVE_WINDOW_SQL = """
+WITH c AS (SELECT community FROM extract_state UNION SELECT community FROM post_dumps),
+run AS (SELECT TIMESTAMPTZ '2024-03-20 06:30:00+00' AS ts)
+SELECT c.community,
+       CASE WHEN s.community IS NULL THEN run.ts - INTERVAL 2 DAY
+            WHEN CAST(s.pipeline_run_date AT TIME ZONE 'UTC' AS DATE) = CAST(run.ts AT TIME ZONE 'UTC' AS DATE)
+            THEN s.extraction_start_date ELSE s.extraction_end_date END AS window_start,
+       TIMESTAMPTZ '2024-03-20 00:00:00+00' AS window_end,
+       s.community IS NULL AS first_run
+FROM c CROSS JOIN run LEFT JOIN extract_state s USING (community)
+"""
+
+RUN_SUMMARY_SQL = """
+WITH p AS (SELECT * FROM post_dumps WHERE CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-03-15'),
+c AS (SELECT community, count(DISTINCT id) AS total_comments FROM comment_dumps
+      WHERE CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-03-15' GROUP BY 1),
+f AS (SELECT community, max(fetched_at) AS pipeline_run_date,
+             make_timestamp(CAST(round(max(created_utc) * 1000000) AS BIGINT)) AS extraction_end_date,
+             count(DISTINCT id) AS total_posts FROM p GROUP BY 1)
+SELECT f.community, f.pipeline_run_date,
+       coalesce(s.extraction_end_date, f.pipeline_run_date - INTERVAL 2 DAY) AS extraction_start_date,
+       f.extraction_end_date, f.total_posts, coalesce(c.total_comments, 0) AS total_comments
+FROM f LEFT JOIN extract_state s USING (community) LEFT JOIN c USING (community)
+"""
+
+LAND_RAW_EXPORTS_SQL = """
+SELECT 'post' AS kind, community, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS run_date, count(*) AS rows
+FROM (SELECT DISTINCT * FROM post_dumps) GROUP BY 2, 3
+UNION ALL
+SELECT 'comment', community, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE), count(*)
+FROM (SELECT DISTINCT * FROM comment_dumps) GROUP BY 2, 3
+"""
+
+SCAN_DAILY_PARQUET_SQL = """
+SELECT DISTINCT id, title, score, num_comments, coalesce(author, 'None') AS author, created_utc, url,
+       upvote_ratio, over_18, coalesce(lower(regexp_replace(edited, '^\\s+|\\s+$', '', 'g')) <> 'false', false) AS edited, spoiler,
+       stickied, selftext
+FROM post_dumps WHERE community = 'kettle_lore'
+  AND CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-02-15'
+"""
+
+WRITE_DAILY_LANDING_SQL = """
+SELECT DISTINCT id, community, fetched_at, score FROM post_dumps
+WHERE CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-02-15'
+"""
+
+LOAD_BATCH_SQL = """
+SELECT DISTINCT p.id, p.created_utc, make_timestamp(CAST(round(p.created_utc * 1000000) AS BIGINT)) AS created_ts,
+       p.score, s.extraction_end_date AS state_mark
+FROM post_dumps p LEFT JOIN extract_state s USING (community)
+WHERE p.community = 'kettle_lore' AND CAST(p.fetched_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-02-15'
+"""
+
+READ_RUN_STATE_SQL = "SELECT * FROM extract_state"
+
+PARTITION_PATH_SQL = """
+SELECT DISTINCT community, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS run_date,
+  'landing/' || community || '/post/' || strftime(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE), '%Y/%-m/%-d')
+    || '/post.parquet' AS post_path,
+  'landing/' || community || '/comment/' || strftime(CAST(fetched_at AT TIME ZONE 'UTC' AS DATE), '%Y/%-m/%-d')
+    || '/comment.parquet' AS comment_path
+FROM post_dumps
+"""

@@ -120,3 +120,50 @@ def sentiment_label(spark: SparkSession, root: str) -> DataFrame:
     h = tables.read_history(spark, root)
     return h.select("post_id", "comment_id",
                     sentiment.sentiment_label("comment_sentiment_score").alias("label"))
+
+
+# DuckDB statements of what the field jobs return, over views named after
+# the tables; tests compare the Spark jobs with them.
+EPOCH_TO_TIMESTAMP_SQL = """
+SELECT DISTINCT id, fetched_at, to_timestamp(floor(created_utc)) AS created_ts FROM comment_dumps
+"""
+
+TO_LOCAL_TIME_SQL = """
+SELECT community, timezone('America/Toronto', pipeline_run_date) AS run_local,
+       timezone('America/Toronto', extraction_start_date) AS start_local,
+       timezone('America/Toronto', extraction_end_date) AS end_local
+FROM extract_state
+"""
+
+RUN_DATE_KEY_SQL = """
+SELECT community, strftime(CAST(timezone('America/Toronto', pipeline_run_date) AS DATE), '%Y/%-m/%-d')
+       AS run_date_key FROM extract_state
+"""
+
+DAY_START_SQL = """
+SELECT community, CAST(CAST(pipeline_run_date AT TIME ZONE 'UTC' AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC'
+       AS day_start FROM extract_state
+"""
+
+LOOKBACK_START_SQL = "SELECT community, pipeline_run_date - INTERVAL 2 DAY AS lookback FROM extract_state"
+
+TIMESTAMP_TO_EPOCH_SQL = """
+SELECT community, epoch_us(extraction_start_date) / 1e6 AS start_epoch,
+       epoch_us(extraction_end_date) / 1e6 AS end_epoch FROM extract_state
+"""
+
+EDITED_FLAG_SQL = """
+SELECT DISTINCT id, fetched_at, coalesce(lower(regexp_replace(edited, '^\\s+|\\s+$', '', 'g')) <> 'false', false) AS edited,
+       edited IS NOT NULL AS edited_parity FROM post_dumps
+"""
+
+AUTHOR_TO_STRING_SQL = """
+SELECT DISTINCT id, fetched_at, coalesce(author, 'None') AS author_str FROM comment_dumps
+"""
+
+SENTIMENT_LABEL_SQL = """
+SELECT post_id, comment_id,
+       CASE WHEN comment_sentiment_score > 0 THEN 'positive'
+            WHEN comment_sentiment_score < 0 THEN 'negative' ELSE 'neutral' END AS label
+FROM thread_history
+"""

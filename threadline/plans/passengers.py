@@ -52,3 +52,42 @@ def parquet_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered passenger CSV with inferred types."""
     return files.read_csv(spark, path)
+
+
+# DuckDB statements of what the passenger jobs return, over views named
+# after the tables; tests compare the Spark jobs with them.
+SELECT_NUMERIC_SQL = "SELECT Age, Fare, Parch, Pclass, SibSp, Survived FROM passengers"
+
+
+def _median_sql(col: str) -> str:
+    return (f"SELECT '{col}' AS \"column\", CAST(quantile_disc({col}, 0.5 ORDER BY {col} DESC) AS DOUBLE)"
+            f" AS median FROM passengers WHERE {col} IS NOT NULL AND NOT isnan({col})")
+
+
+UPPER_MEDIAN_SQL = "\nUNION ALL\n".join(
+    _median_sql(c) for c in ["Age", "Fare", "Parch", "Pclass", "SibSp", "Survived"])
+
+_FILL = {c: f"(SELECT median FROM ({_median_sql(c)}))" for c in
+         ["Age", "Fare", "Parch", "Pclass", "SibSp", "Survived"]}
+
+IMPUTE_MEDIAN_SQL = f"""
+SELECT PassengerId,
+  CASE WHEN Survived IS NULL THEN CAST({_FILL['Survived']} AS BIGINT) ELSE Survived END AS Survived,
+  CASE WHEN Pclass IS NULL THEN CAST({_FILL['Pclass']} AS BIGINT) ELSE Pclass END AS Pclass,
+  Name, Sex,
+  CASE WHEN Age IS NULL OR isnan(Age) THEN coalesce({_FILL['Age']}, Age) ELSE Age END AS Age,
+  CASE WHEN SibSp IS NULL THEN CAST({_FILL['SibSp']} AS BIGINT) ELSE SibSp END AS SibSp,
+  CASE WHEN Parch IS NULL THEN CAST({_FILL['Parch']} AS BIGINT) ELSE Parch END AS Parch,
+  Ticket,
+  CASE WHEN Fare IS NULL OR isnan(Fare) THEN coalesce({_FILL['Fare']}, Fare) ELSE Fare END AS Fare,
+  Cabin, Embarked
+FROM passengers
+"""
+
+IMPUTE_MISSING_MEDIANS_SQL = f"""
+SELECT Age, Fare, Parch, Pclass, SibSp, Survived FROM ({IMPUTE_MEDIAN_SQL})
+"""
+
+WRITE_CSV_SQL = "SELECT * FROM passengers"
+PARQUET_ROUND_TRIP_SQL = "SELECT * FROM passengers"
+SCAN_CSV_SQL = "SELECT * FROM passengers"

@@ -57,3 +57,90 @@ def lookup_comment(spark: SparkSession, root: str, comment_id: str | None = None
         comment_id = first if first is not None else ""
     return reports.lookup_comment(history, comment_id).select(
         "post_id", "comment_id", "comment_body", "comment_score")
+
+
+# DuckDB statements of what the reports return, over views named after the
+# tables; tests compare the Spark jobs with them.
+_POST_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id
+      ORDER BY comment_created_utc DESC NULLS LAST, comment_id DESC NULLS LAST) AS rn
+  FROM thread_history) WHERE rn = 1
+"""
+
+HISTORY_POST_ROWS_SQL = f"""
+SELECT post_id, title, score, num_comments, post_author, post_created_utc, url, upvote_ratio,
+       over_18, edited, spoiler, stickied, selftext, post_sentiment_score, post_sentiment_label,
+       community
+FROM ({_POST_ROWS_SQL})
+"""
+
+DAILY_ACTIVITY_SQL = f"""
+WITH p AS (SELECT CAST(post_created_utc AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS posts,
+                  CAST(coalesce(sum(score), 0) AS BIGINT) AS post_score
+           FROM ({_POST_ROWS_SQL}) GROUP BY 1),
+     c AS (SELECT CAST(comment_created_utc AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS comments,
+                  CAST(coalesce(sum(comment_score), 0) AS BIGINT) AS comment_score
+           FROM thread_history WHERE comment_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(p.day, c.day) AS day, coalesce(posts, 0) AS posts, coalesce(comments, 0) AS comments,
+       coalesce(post_score, 0) AS post_score, coalesce(comment_score, 0) AS comment_score
+FROM p FULL JOIN c ON p.day IS NOT DISTINCT FROM c.day
+"""
+
+DAILY_POST_SENTIMENT_SQL = f"""
+SELECT CAST(post_created_utc AT TIME ZONE 'UTC' AS DATE) AS day, post_sentiment_label AS label,
+       count(*) AS posts, avg(CAST(post_sentiment_score AS DOUBLE)) AS avg_sentiment
+FROM ({_POST_ROWS_SQL}) GROUP BY 1, 2
+"""
+
+DAILY_COMMENT_SENTIMENT_SQL = """
+SELECT CAST(comment_created_utc AT TIME ZONE 'UTC' AS DATE) AS day, comment_sentiment_label AS label,
+       count(*) AS comments, avg(CAST(comment_sentiment_score AS DOUBLE)) AS avg_sentiment
+FROM thread_history WHERE comment_id IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_AUTHOR_SENTIMENT_SQL = f"""
+WITH items AS (
+  SELECT CAST(post_created_utc AT TIME ZONE 'UTC' AS DATE) AS day, post_author AS author, 'post' AS kind,
+         post_sentiment_score AS score, post_sentiment_label AS label FROM ({_POST_ROWS_SQL})
+  UNION ALL
+  SELECT CAST(comment_created_utc AT TIME ZONE 'UTC' AS DATE), comment_author, 'comment',
+         comment_sentiment_score, comment_sentiment_label
+  FROM thread_history WHERE comment_id IS NOT NULL)
+SELECT day, author, kind, count(*) AS items,
+       count(*) FILTER (WHERE label = 'positive') AS positive,
+       count(*) FILTER (WHERE label = 'negative') AS negative,
+       count(*) FILTER (WHERE label = 'neutral') AS neutral,
+       avg(CAST(score AS DOUBLE)) AS avg_sentiment
+FROM items WHERE author IS NOT NULL AND author <> 'None' GROUP BY 1, 2, 3
+"""
+
+METRIC_BY_DIMENSION_SQL = f"""
+WITH cc AS (SELECT post_id, count(comment_id) AS collected FROM thread_history GROUP BY 1)
+SELECT community, CAST(post_created_utc AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS posts,
+       CAST(sum(score) AS BIGINT) AS total_score, CAST(sum(num_comments) AS BIGINT) AS total_num_comments,
+       CAST(sum(collected) AS BIGINT) AS collected_comments
+FROM ({_POST_ROWS_SQL}) p JOIN cc USING (post_id) GROUP BY 1, 2
+"""
+
+_LATEST_COMMENTS_SQL = """
+SELECT * FROM comment_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+"""
+
+THREAD_SUMMARY_SQL = f"""
+SELECT post_id, count(*) AS comments, count(*) FILTER (WHERE starts_with(parent_id, 't3_')) AS top_level,
+       count(DISTINCT author) AS commenters, to_timestamp(floor(min(created_utc))) AS first_comment_at,
+       to_timestamp(floor(max(created_utc))) AS last_comment_at,
+       count(*) FILTER (WHERE author IS NULL) AS deleted
+FROM ({_LATEST_COMMENTS_SQL}) GROUP BY 1
+"""
+
+FIRST_ROWS_SQL = """
+SELECT post_id, comment_id, score FROM thread_history
+ORDER BY post_id ASC NULLS FIRST, comment_id ASC NULLS FIRST LIMIT 3
+"""
+
+LOOKUP_COMMENT_SQL = """
+SELECT post_id, comment_id, comment_body, comment_score FROM thread_history
+WHERE comment_id = (SELECT min(comment_id) FROM thread_history)
+"""

@@ -208,3 +208,78 @@ def scan_staging_table(spark: SparkSession, root: str, name: str = "staging_rows
     """All rows of a named staging table (the staged rows registered as a view)."""
     tables.read_staged(spark, root).createOrReplaceTempView(name)
     return files.scan_table(spark, name)
+
+
+# DuckDB statements of what the staging and merge jobs return, over views
+# named after the tables; tests compare the Spark jobs with them.
+_DAY = "CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) = DATE '2024-03-15'"
+
+JOIN_CHECKSUM_SQL = f"""
+WITH rp AS (SELECT * FROM post_dumps WHERE {_DAY}), rc AS (SELECT * FROM comment_dumps WHERE {_DAY}),
+dp AS (SELECT DISTINCT * FROM rp), dc AS (SELECT DISTINCT * FROM rc),
+r AS (SELECT 'raw' AS inputs, (SELECT count(*) FROM rp) AS post_rows, (SELECT count(*) FROM rc) AS comment_rows,
+             (SELECT count(DISTINCT p.id) FROM rp p LEFT JOIN rc c ON c.post_id = p.id) AS joined_posts,
+             (SELECT count(DISTINCT c.id) FROM rp p LEFT JOIN rc c ON c.post_id = p.id) AS joined_comments),
+d AS (SELECT 'distinct', (SELECT count(*) FROM dp), (SELECT count(*) FROM dc),
+             (SELECT count(DISTINCT p.id) FROM dp p LEFT JOIN dc c ON c.post_id = p.id),
+             (SELECT count(DISTINCT c.id) FROM dp p LEFT JOIN dc c ON c.post_id = p.id))
+SELECT *, post_rows = joined_posts AND comment_rows = joined_comments AS passed
+FROM (SELECT * FROM r UNION ALL SELECT * FROM d)
+"""
+
+JOIN_POSTS_COMMENTS_SQL = """
+WITH p AS (SELECT * FROM post_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+c AS (SELECT * FROM comment_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)
+SELECT p.id AS post_id, c.id AS comment_id, p.score AS post_score, c.score AS comment_score
+FROM p LEFT JOIN c ON c.post_id = p.id
+"""
+
+_BATCH = "(SELECT * EXCLUDE (run_date) FROM staging_rows WHERE run_date = DATE '2024-03-12')"
+
+MERGE_CANDIDATES_SQL = f"""
+SELECT post_id, comment_id, score, community FROM {_BATCH} b
+WHERE comment_id IS NOT NULL OR NOT EXISTS (SELECT 1 FROM thread_history h WHERE h.post_id = b.post_id)
+"""
+
+MERGE_UPSERT_SQL = f"""
+SELECT post_id, comment_id, score, comment_score, community FROM thread_history t
+WHERE NOT EXISTS (SELECT 1 FROM {_BATCH} s WHERE s.post_id = t.post_id AND s.comment_id = t.comment_id)
+UNION ALL
+SELECT post_id, comment_id, score, comment_score, community FROM {_BATCH}
+"""
+
+SYNC_SCHEMA_SQL = "SELECT *, CAST(NULL AS DATE) AS run_date FROM thread_history"
+
+CONSOLIDATE_STAGING_SQL = f"""
+WITH cand AS (SELECT * FROM {_BATCH} b WHERE comment_id IS NOT NULL
+              OR NOT EXISTS (SELECT 1 FROM thread_history h WHERE h.post_id = b.post_id))
+SELECT * FROM thread_history t
+WHERE NOT EXISTS (SELECT 1 FROM cand c WHERE c.post_id = t.post_id
+                  AND c.comment_id IS NOT DISTINCT FROM t.comment_id)
+UNION ALL SELECT * FROM cand
+"""
+
+DROP_STALE_PLACEHOLDERS_SQL = """
+SELECT * FROM thread_history t
+WHERE comment_id IS NOT NULL OR NOT EXISTS (
+  SELECT 1 FROM thread_history u WHERE u.post_id = t.post_id AND u.comment_id IS NOT NULL)
+"""
+
+CHECK_UNIQUE_KEY_SQL = """
+SELECT 'thread_history' AS dataset, post_id, comment_id, count(*) AS n FROM thread_history
+GROUP BY 2, 3 HAVING count(*) > 1
+UNION ALL
+SELECT 'staging_rows', post_id, comment_id, count(*) FROM staging_rows GROUP BY 2, 3 HAVING count(*) > 1
+"""
+
+FILTER_NOT_NULL_SQL = """
+SELECT post_id, comment_id, comment_score FROM thread_history WHERE comment_id IS NOT NULL
+"""
+
+WRITE_PARTITIONED_STAGING_SQL = "SELECT * FROM staging_rows"
+SCAN_STAGING_TABLE_SQL = "SELECT * FROM staging_rows"
+
+OVERWRITE_STAGING_TABLE_SQL = """
+SELECT community || '_staging' AS table_name, count(*) AS rows FROM staging_rows
+WHERE run_date = DATE '2024-03-12' GROUP BY community
+"""
