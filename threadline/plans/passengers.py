@@ -83,11 +83,5 @@ SELECT PassengerId,
   Cabin, Embarked
 FROM passengers
 """
-
-IMPUTE_MISSING_MEDIANS_SQL = f"""
-SELECT Age, Fare, Parch, Pclass, SibSp, Survived FROM ({IMPUTE_MEDIAN_SQL})
-"""
-
 WRITE_CSV_SQL = "SELECT * FROM passengers"
 PARQUET_ROUND_TRIP_SQL = "SELECT * FROM passengers"
-SCAN_CSV_SQL = "SELECT * FROM passengers"
