@@ -156,6 +156,16 @@ def refresh_window_ingest(spark: SparkSession, root: str, run_ts=RUN_TS, k: int
         work_path(spark, "landing"), run_ts, k, lookback_days, zone, refresh_days)
 
 
+def ingest_backfill(spark: SparkSession, root: str, k: int = 50, lookback_days: float = 2,
+                    zone: str = "UTC", runs_per_step: int | None = None) -> DataFrame:
+    """Replay the collection run over every later fetch; one row per run."""
+    from threadline.plans.backfill import RunLog, backfill
+    log = RunLog(spark, work_path(spark, "run-log"))
+    return backfill(spark, tables.read_post_dumps(spark, root), tables.read_comment_dumps(spark, root),
+                    tables.read_extract_state(spark, root), log, work_path(spark, "landing"), k,
+                    lookback_days, zone, runs_per_step)
+
+
 def land_raw_exports(spark: SparkSession, root: str) -> DataFrame:
     """Land every export row by community and fetch date; rows per partition."""
     target = work_path(spark, "landing")
