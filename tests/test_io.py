@@ -1,7 +1,9 @@
 """Sinks and stores: partition replacement, atomic versions, file round trips,
 and the publishing gate."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,8 +35,12 @@ def test_scan_daily_prunes_to_one_partition(spark, data_dir, tmp_path):
     land_exports(spark, tables.read_post_dumps(spark, f"{data_dir}/sf0.001"),
                  tables.read_comment_dumps(spark, f"{data_dir}/sf0.001"), root)
     df = landing.scan_daily(spark, root, "post", dt.date(2024, 2, 15), "kettle_lore")
-    files_read = df.inputFiles()
-    assert files_read and all("community=kettle_lore/run_date=2024-02-15" in f for f in files_read)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    plan = out.getvalue()
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert filters and "run_date" in filters[0] and "kettle_lore" in filters[0]
     counts = landed_partition_counts(spark, root)
     assert counts.where("kind = 'post'").count() > 0
 
