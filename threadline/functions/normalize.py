@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # How the raw ``edited`` field is reduced to a boolean.
 #   'edit_time': true only when the field holds something other than 'false'
-#   'not_null' : true whenever the field is present (the original pipeline's
-#                result, which marks every unedited row as edited)
+#   'not_null' : true whenever the field is present, 'false' included (a
+#                parity mode for histories built that way)
 EDITED_MODES = ("edit_time", "not_null")
 
 
