@@ -75,16 +75,23 @@ def sync_schema(target: DataFrame, schema: T.StructType) -> DataFrame:
         .alias(f.name) for f in schema.fields])
 
 
-def candidates(batch: DataFrame, target: DataFrame) -> DataFrame:
-    """Batch rows with a comment, and placeholders of posts absent from target.
+def known_posts(target: DataFrame, post_ids: DataFrame) -> DataFrame:
+    """The ids among ``post_ids`` that the target already holds.
 
-    The known post ids are aggregated (map-side) before the anti join, so a
-    post with many history rows does not skew it.
+    The target is semi-joined to the (small) batch ids first, so the history
+    is streamed once against them instead of having all of its post ids
+    aggregated; the distinct then runs on the few matches only.
     """
-    known = target.select("post_id").distinct()
+    ids = post_ids.select("post_id").distinct()
+    return target.select("post_id").join(ids, "post_id", "left_semi").distinct()
+
+
+def candidates(batch: DataFrame, target: DataFrame) -> DataFrame:
+    """Batch rows with a comment, and placeholders of posts absent from target."""
     real = batch.where(F.col("comment_id").isNotNull())
-    placeholders = batch.where(F.col("comment_id").isNull()).join(known, "post_id", "left_anti")
-    return real.unionByName(placeholders)
+    placeholders = batch.where(F.col("comment_id").isNull())
+    known = known_posts(target, placeholders)
+    return real.unionByName(placeholders.join(known, "post_id", "left_anti"))
 
 
 def consolidate(target: DataFrame, batch: DataFrame, check_keys: bool = True) -> DataFrame:
@@ -119,13 +126,13 @@ def apply_batches(target: DataFrame, staged: DataFrame, order_col: str = "run_da
         require_unique_keys(staged, KEY + [order_col])
     data_cols = [c for c in staged.columns if c != order_col]
     synced = sync_schema(target, T.StructType([staged.schema[c] for c in data_cols]))
-    known = synced.select("post_id").distinct().withColumn("__known", F.lit(True))
     first_seen = staged.groupBy("post_id").agg(F.min(order_col).alias("__first"))
-    placeholders = (staged.where(F.col("comment_id").isNull())
-                    .join(first_seen, "post_id")
-                    .where(F.col(order_col) == F.col("__first"))
-                    .join(known, "post_id", "left_anti")
-                    .drop("__first"))
+    first_placeholders = (staged.where(F.col("comment_id").isNull())
+                          .join(first_seen, "post_id")
+                          .where(F.col(order_col) == F.col("__first"))
+                          .drop("__first"))
+    known = known_posts(synced, first_placeholders)
+    placeholders = first_placeholders.join(known, "post_id", "left_anti")
     real = staged.where(F.col("comment_id").isNotNull())
     cands = real.unionByName(placeholders)
     latest = (cands.groupBy(*KEY)
