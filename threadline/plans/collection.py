@@ -285,6 +285,14 @@ FROM (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY id ORDER BY dep
 JOIN nodes n ON n.id = w.id JOIN nodes t ON t.id = w.cur
 """
 
+PROJECT_COMMENTS_SQL = f"""
+WITH counts AS ({COUNT_REPLIES_SQL})
+SELECT DISTINCT c.id, c.body, coalesce(c.author, 'None') AS author, c.created_utc, c.score,
+       coalesce(lower(regexp_replace(c.edited, '^\\s+|\\s+$', '', 'g')) <> 'false', false) AS edited,
+       c.stickied, c.parent_id, c.post_id, n.num_replies, c.permalink, c.fetched_at
+FROM comment_dumps c JOIN counts n ON n.id = c.id
+"""
+
 PROJECT_POSTS_SQL = """
 SELECT id, title, score, num_comments, coalesce(author, 'None') AS author, created_utc, url,
        upvote_ratio, over_18, coalesce(lower(regexp_replace(edited, '^\\s+|\\s+$', '', 'g')) <> 'false', false) AS edited, spoiler,
