@@ -112,11 +112,24 @@ def test_replaying_applied_batch_changes_nothing(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.01"
     store = HistoryStore(spark, str(tmp_path / "history"), initial=tables.read_history(spark, folder))
     staged = tables.read_staged(spark, folder)
-    first = consolidate_batches(store, staged)
-    version = store.table.current()
+    first = consolidate_batches(store, staged).checkpoint()
+    version = store.ledger.current()
     again = consolidate_batches(store, staged.where(F.col("run_date") == F.lit(dt.date(2024, 3, 12))))
-    assert store.table.current() == version
-    assert again.exceptAll(first).count() == 0
+    assert store.ledger.current() == version
+    assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
+
+
+def test_partitioned_history_touches_only_batch_days(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.01"
+    store = HistoryStore(spark, str(tmp_path / "history"), initial=tables.read_history(spark, folder))
+    staged = tables.read_staged(spark, folder)
+    days = sorted(r.run_date for r in staged.select("run_date").distinct().collect())
+    # one batch at a time, as a daily job would run
+    for d in days:
+        consolidate_batches(store, staged.where(F.col("run_date") == F.lit(d)))
+    got = store.read()
+    want = staging.replay_staging_batches(spark, folder)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
 def test_stream_in_two_arrivals_equals_batch_replay(spark, data_dir, tmp_path):

@@ -9,6 +9,8 @@ batch changes nothing.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,8 @@ from threadline.operators.quality import join_checksum, require_checksum
 from threadline.plans.ingest import to_date
 from threadline.sources import landing
 from threadline.sources.files import read_partitioned
+from threadline.functions.times import utc_date
+from threadline.session import checkpoint_root
 from threadline.sources.versioned import VersionedTable
 
 APPLIED = T.StructType([T.StructField("run_date", T.DateType(), True)])
@@ -79,42 +83,114 @@ def daily_transform(spark: SparkSession, landing_root: str, lexicon: Lexicon, ru
 
 
 class HistoryStore:
-    """The consolidated history as a versioned table, with the ledger of
-    run dates already applied."""
+    """The consolidated history, partitioned by the post's UTC creation day,
+    with a versioned ledger of the run dates already applied.
+
+    A post's creation day never changes, so a daily batch touches few day
+    partitions; a merge reads and rewrites only those (dynamic partition
+    overwrite), never the whole table. Each partition is swapped whole when
+    the write commits, and the ledger is written after the data, so a merge
+    interrupted after the data commit is repaired by running the same batch
+    again, which changes nothing further. A batch with a different schema
+    rewrites every partition, so the table keeps one schema.
+
+    ``initial`` is the history to start from when ``root`` holds none yet
+    (it is imported on the first merge); without it a missing history is
+    empty.
+    """
+
+    DAY = "post_day"
 
     def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None = None):
-        self.table = VersionedTable(spark, root, {"data": schemas.HISTORY, "applied": APPLIED})
         self.spark = spark
+        self.root = root.rstrip("/")
+        self.data_path = f"{self.root}/data"
+        self.ledger = VersionedTable(spark, f"{self.root}/applied", {"data": APPLIED})
         self.initial = initial
 
+    def exists(self) -> bool:
+        from threadline.session import path_exists
+        return path_exists(self.spark, f"{self.data_path}/_SUCCESS")
+
+    def _schema(self) -> T.StructType:
+        from threadline.session import read_text
+        text = read_text(self.spark, f"{self.root}/schema.json")
+        return T.StructType.fromJson(json.loads(text)) if text else schemas.HISTORY
+
+    def read_with_day(self) -> DataFrame:
+        schema = self._schema()
+        if self.exists():
+            full = T.StructType(schema.fields + [T.StructField(self.DAY, T.DateType(), True)])
+            return self.spark.read.schema(full).parquet(self.data_path)
+        base = self.initial if self.initial is not None else self.spark.createDataFrame([], schema)
+        return base.withColumn(self.DAY, utc_date("post_created_utc"))
+
     def read(self) -> DataFrame:
-        df = self.table.read("data")
-        if df is not None:
-            return df
-        if self.initial is not None:
-            return self.initial
-        return self.spark.createDataFrame([], schemas.HISTORY)
+        return self.read_with_day().drop(self.DAY)
 
     def applied(self) -> DataFrame:
-        return self.table.read_or_empty("applied")
+        return self.ledger.read_or_empty("data")
+
+    def write_days(self, rows: DataFrame, schema: T.StructType, all_days: bool) -> None:
+        """Write rows (with post_day) replacing only their day partitions, or
+        the whole table when ``all_days``."""
+        from threadline.session import write_text
+        writer = (rows.repartition(self.DAY).write.mode("overwrite").partitionBy(self.DAY))
+        if not all_days:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.data_path)
+        write_text(self.spark, f"{self.root}/schema.json", schema.json(), overwrite=True)
 
-    def publish(self, history: DataFrame, applied: DataFrame) -> int:
-        return self.table.publish({"data": history, "applied": applied.distinct().repartition(1)})
+    def publish(self, history: DataFrame, applied: DataFrame) -> None:
+        """Replace the whole history (used for table-wide clean-ups)."""
+        rows = history.withColumn(self.DAY, utc_date("post_created_utc")).checkpoint()
+        self.write_days(rows, T.StructType([f for f in history.schema.fields]), all_days=True)
+        self.ledger.publish({"data": applied.distinct().repartition(1)})
 
 
 def consolidate_batches(store: HistoryStore, staged: DataFrame) -> DataFrame:
     """Merge staged rows (history columns + run_date) into the history in
     run-date order, skipping run dates the history has already applied.
 
-    The new history is written as a new version and becomes current only
-    once complete; a failure leaves the previous version in force.
+    Only the day partitions holding the batch's posts are read and
+    rewritten: the days come from the batch rows and from a column-pruned
+    semi join of the history's (post_id, post_day) against the batch's post
+    ids, and the merge itself runs on those partitions alone (every rule is
+    decided per post and key, and a post's rows are found through its ids).
+    The merged rows are checkpointed before the partitions they came from
+    are overwritten.
     """
+    checkpoint_root(store.spark)
     done = store.applied()
     todo = staged.join(done, "run_date", "left_anti")
     if todo.isEmpty():
         return store.read()
-    merged = merge.apply_batches(store.read(), todo)
-    store.publish(merged, done.unionByName(todo.select("run_date").distinct()))
+    batch_schema = T.StructType([f for f in todo.schema.fields if f.name != "run_date"])
+    current = store.read_with_day()
+    stored_schema = T.StructType([f for f in current.schema.fields if f.name != HistoryStore.DAY])
+    same_schema = [(f.name, f.dataType) for f in stored_schema.fields] == \
+        [(f.name, f.dataType) for f in batch_schema.fields]
+    if same_schema and store.exists():
+        batch_posts = todo.select("post_id").distinct()
+        days = (current.select("post_id", HistoryStore.DAY).join(batch_posts, "post_id", "left_semi")
+                .select(HistoryStore.DAY)
+                .unionByName(todo.select(utc_date("post_created_utc").alias(HistoryStore.DAY)))
+                .distinct())
+        # At most one value per calendar day, so the list stays small; as a
+        # literal IN list it prunes the scan to those partitions statically.
+        day_list = [r[0] for r in days.collect()]
+        in_days = F.col(HistoryStore.DAY).isin(*[d for d in day_list if d is not None])
+        if None in day_list:
+            in_days = in_days | F.col(HistoryStore.DAY).isNull()
+        touched = current.where(in_days).drop(HistoryStore.DAY)
+        all_days = False
+    else:
+        touched = current.drop(HistoryStore.DAY)
+        all_days = True
+    merged = merge.apply_batches(touched, todo)
+    rows = merged.withColumn(HistoryStore.DAY, utc_date("post_created_utc")).checkpoint()
+    store.write_days(rows, batch_schema, all_days)
+    store.ledger.publish({"data": done.unionByName(todo.select("run_date").distinct()).repartition(1)})
     return store.read()
 
 
