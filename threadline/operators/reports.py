@@ -10,7 +10,7 @@ shuffle rather than sorted in one task as a window would do.
 
 from __future__ import annotations
 
-from typing import Mapping
+from typing import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +27,18 @@ def _post_row_order() -> Column:
                     F.col("comment_id").isNotNull(), F.col("comment_id"))
 
 
-def history_post_rows(history: DataFrame, with_comment_count: bool = False) -> DataFrame:
+def history_post_rows(history: DataFrame, with_comment_count: bool = False,
+                      columns: Sequence[str] | None = None) -> DataFrame:
     """One row per post_id with the chosen row's post columns and community.
 
-    With ``with_comment_count`` adds ``collected_comments``, the number of
-    the post's rows that carry a comment, computed in the same aggregation.
+    ``columns`` limits the post columns carried (default: all). Column
+    pruning cannot see inside the ``max_by`` struct, so reports name the
+    columns they need and long texts are neither read nor shuffled. With
+    ``with_comment_count`` adds ``collected_comments``, the number of the
+    post's rows that carry a comment, computed in the same aggregation.
     """
-    cols = [c for c in POST_COLUMNS if c in history.columns]
+    wanted = POST_COLUMNS if columns is None else list(columns)
+    cols = [c for c in wanted if c in history.columns and c != "post_id"]
     aggs = [F.max_by(F.struct(*cols), _post_row_order()).alias("__v")]
     if with_comment_count:
         aggs.append(F.count("comment_id").alias("collected_comments"))
@@ -49,7 +54,7 @@ def history_comment_rows(history: DataFrame) -> DataFrame:
 
 def daily_activity(history: DataFrame) -> DataFrame:
     """Posts, comments and their score totals per UTC day; posts counted once."""
-    posts = (history_post_rows(history)
+    posts = (history_post_rows(history, columns=["post_created_utc", "score"])
              .groupBy(utc_date("post_created_utc").alias("day"))
              .agg(F.count("*").alias("posts"), F.sum("score").alias("post_score")))
     comments = (history_comment_rows(history)
@@ -66,7 +71,8 @@ def daily_activity(history: DataFrame) -> DataFrame:
 
 def daily_post_sentiment(history: DataFrame) -> DataFrame:
     """Posts and their mean sentiment per UTC day and stored label."""
-    return (history_post_rows(history)
+    cols = ["post_created_utc", "post_sentiment_label", "post_sentiment_score"]
+    return (history_post_rows(history, columns=cols)
             .groupBy(utc_date("post_created_utc").alias("day"),
                      F.col("post_sentiment_label").alias("label"))
             .agg(F.count("*").alias("posts"),
@@ -88,7 +94,8 @@ def daily_author_sentiment(history: DataFrame, skip_authors=("None",)) -> DataFr
     Authors are exact strings; NULL and the placeholder string 'None' (what a
     missing author was stored as) are left out.
     """
-    posts = history_post_rows(history).select(
+    cols = ["post_created_utc", "post_author", "post_sentiment_score", "post_sentiment_label"]
+    posts = history_post_rows(history, columns=cols).select(
         utc_date("post_created_utc").alias("day"), F.col("post_author").alias("author"),
         F.lit("post").alias("kind"), F.col("post_sentiment_score").alias("score"),
         F.col("post_sentiment_label").alias("label"))
@@ -116,24 +123,33 @@ def default_measures() -> dict[str, Column]:
             "collected_comments": F.sum("collected_comments")}
 
 
+DEFAULT_METRIC_COLUMNS = ["community", "post_created_utc", "score", "num_comments"]
+
+
 def metric_by_dimension(history: DataFrame, dimensions: Mapping[str, Column] | None = None,
-                        measures: Mapping[str, Column] | None = None) -> DataFrame:
+                        measures: Mapping[str, Column] | None = None,
+                        columns: Sequence[str] | None = None) -> DataFrame:
     """Dashboard table at one row per post: measures grouped by dimensions.
 
     Dimension and measure expressions see the post columns of the chosen row
-    and ``collected_comments`` (the post's rows that carry a comment). NULL
+    (``columns``; by default those the default dimensions and measures use,
+    or every post column when custom expressions are given) and
+    ``collected_comments`` (the post's rows that carry a comment). NULL
     dimension values form their own group; sums skip NULLs.
     """
+    custom = dimensions is not None or measures is not None
     dims = dict(dimensions or default_dimensions())
     meas = dict(measures or default_measures())
-    posts = history_post_rows(history, with_comment_count=True)
+    if columns is None and not custom:
+        columns = DEFAULT_METRIC_COLUMNS
+    posts = history_post_rows(history, with_comment_count=True, columns=columns)
     return posts.groupBy(*[e.alias(n) for n, e in dims.items()]).agg(
         *[e.alias(n) for n, e in meas.items()])
 
 
 def thread_summary(comments: DataFrame) -> DataFrame:
     """Per-post activity from the latest version of each exported comment."""
-    latest = latest_comments(comments)
+    latest = latest_comments(comments, ["post_id", "parent_id", "author", "created_utc"])
     return latest.groupBy("post_id").agg(
         F.count("*").alias("comments"),
         F.count_if(F.coalesce(F.col("parent_id").startswith("t3_"), F.lit(False))).alias("top_level"),
@@ -149,7 +165,7 @@ def approx_daily_distinct_authors(comments: DataFrame, rsd: float = 0.01) -> Dat
     The sketch keeps a fixed-size register set per day, so the aggregation
     costs the same memory however many authors a day has.
     """
-    latest = latest_comments(comments)
+    latest = latest_comments(comments, ["author", "created_utc"])
     return (latest.groupBy(utc_date_of_epoch("created_utc").alias("day"))
             .agg(F.approx_count_distinct("author", rsd).cast("double").alias("authors")))
 
@@ -160,7 +176,7 @@ def approx_score_quantiles(comments: DataFrame, accuracy: int = 10_000) -> DataF
     ``percentile_approx`` keeps a bounded sketch per group; its rank error is
     at most n/accuracy.
     """
-    latest = latest_comments(comments).where(F.col("score").isNotNull())
+    latest = latest_comments(comments, ["score", "community"]).where(F.col("score").isNotNull())
     q = F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy)
     return (latest.groupBy("community").agg(q.alias("q"))
             .select("community", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),

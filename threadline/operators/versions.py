@@ -32,14 +32,18 @@ def latest_by(df: DataFrame, key: Sequence[str], order_col: str,
     return df.groupBy(*key).agg(latest).select(*key, *[F.col(f"__v.{c}").alias(c) for c in cols])
 
 
-def latest_posts(posts: DataFrame) -> DataFrame:
-    """The latest fetched version of each post id, all columns kept."""
-    return latest_by(posts, ["id"], "fetched_at")
+def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest fetched version of each post id (``columns``, default all).
+
+    Name the columns a job needs: pruning cannot see inside the ``max_by``
+    struct, so unnamed long texts would be read and shuffled.
+    """
+    return latest_by(posts, ["id"], "fetched_at", columns)
 
 
-def latest_comments(comments: DataFrame) -> DataFrame:
-    """The latest fetched version of each comment id, all columns kept."""
-    return latest_by(comments, ["id"], "fetched_at")
+def latest_comments(comments: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest fetched version of each comment id (``columns``, default all)."""
+    return latest_by(comments, ["id"], "fetched_at", columns)
 
 
 def latest_post_versions(posts: DataFrame) -> DataFrame:

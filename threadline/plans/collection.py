@@ -59,7 +59,7 @@ def latest_comment_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _comment_nodes(spark: SparkSession, root: str) -> DataFrame:
-    latest = versions.latest_comments(tables.read_comment_dumps(spark, root))
+    latest = versions.latest_comments(tables.read_comment_dumps(spark, root), ["post_id", "parent_id"])
     return threads.comment_nodes(latest)
 
 
@@ -82,7 +82,8 @@ def project_comments(spark: SparkSession, root: str, edited_mode: str = "edit_ti
     """The 11 normalised comment fields per distinct fetch, with reply counts
     over the whole table."""
     comments = tables.read_comment_dumps(spark, root)
-    counts = threads.reply_counts(threads.comment_nodes(versions.latest_comments(comments)))
+    counts = threads.reply_counts(threads.comment_nodes(
+        versions.latest_comments(comments, ["post_id", "parent_id"])))
     rows = versions.distinct_fetches(comments).join(counts.select("id", "num_replies"), "id", "left")
     return normalize_comments(rows, "num_replies", edited_mode, keep=["fetched_at"])
 

@@ -239,7 +239,7 @@ def land_exports(spark: SparkSession, posts: DataFrame, comments: DataFrame, lan
     landing.write_landing(normalize_posts(p, edited_mode, keep=["community", "run_date"]),
                           landing_root, "post")
     c = distinct_fetches(comments).withColumn("run_date", utc_date("fetched_at"))
-    latest = latest_by(c, ["run_date", "id"], "fetched_at")
+    latest = latest_by(c, ["run_date", "id"], "fetched_at", ["post_id", "parent_id"])
     counts = reply_counts(comment_nodes(latest, ["run_date"]), ["run_date"]).select(
         "run_date", "id", "num_replies")
     rows = c.join(counts, ["run_date", "id"], "left")

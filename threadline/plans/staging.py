@@ -48,9 +48,9 @@ def join_checksum(spark: SparkSession, root: str, day=TRANSFORM_DAY) -> DataFram
 
 def join_posts_comments(spark: SparkSession, root: str) -> DataFrame:
     """Latest posts left-joined to latest comments."""
-    posts = versions.latest_posts(tables.read_post_dumps(spark, root)).select(
+    posts = versions.latest_posts(tables.read_post_dumps(spark, root), ["score"]).select(
         F.col("id").alias("post_id"), F.col("score").alias("post_score"))
-    comments = versions.latest_comments(tables.read_comment_dumps(spark, root)).select(
+    comments = versions.latest_comments(tables.read_comment_dumps(spark, root), ["post_id", "score"]).select(
         "post_id", F.col("id").alias("comment_id"), F.col("score").alias("comment_score"))
     return left_join_posts_comments(posts, comments).select(
         "post_id", "comment_id", "post_score", "comment_score")
