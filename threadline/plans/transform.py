@@ -24,7 +24,7 @@ from threadline.plans.ingest import to_date
 from threadline.sources import landing
 from threadline.sources.files import read_partitioned
 from threadline.functions.times import utc_date
-from threadline.session import checkpoint_root
+from threadline.session import checkpoint_root, clustered
 from threadline.sources.versioned import VersionedTable
 
 APPLIED = T.StructType([T.StructField("run_date", T.DateType(), True)])
@@ -52,8 +52,7 @@ class StagingArea:
         self.root = root.rstrip("/")
 
     def publish(self, rows: DataFrame) -> None:
-        (rows.select(*[f.name for f in schemas.STAGED.fields])
-         .repartition(*STAGING_PARTITIONS)
+        (clustered(rows.select(*[f.name for f in schemas.STAGED.fields]), STAGING_PARTITIONS)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*STAGING_PARTITIONS).parquet(self.root))
 
@@ -135,7 +134,7 @@ class HistoryStore:
         """Write rows (with post_day) replacing only their day partitions, or
         the whole table when ``all_days``."""
         from threadline.session import write_text
-        writer = (rows.repartition(self.DAY).write.mode("overwrite").partitionBy(self.DAY))
+        writer = clustered(rows, [self.DAY]).write.mode("overwrite").partitionBy(self.DAY)
         if not all_days:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.data_path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,6 +36,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/threadline-work/{name}-{uuid.uuid4().hex}"
 
 
+def clustered(df: DataFrame, columns) -> DataFrame:
+    """``df`` prepared for a write partitioned by ``columns``.
+
+    The rebalance hint clusters rows by the partition columns, so a small
+    output folder is written whole by one task, while adaptive execution sizes
+    the tasks and splits a folder that holds a large share of the rows (one
+    busy community-day) across several tasks instead of leaving it to one.
+    """
+    return df.hint("rebalance", *list(columns))
+
+
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

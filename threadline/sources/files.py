@@ -7,7 +7,7 @@ from typing import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from threadline.session import path_exists
+from threadline.session import clustered, path_exists
 
 # CSV dialect: header line, '"' quotes, quotes inside a field doubled.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
@@ -44,7 +44,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Iterable[str]) ->
     """Overwrite ``path`` with ``df`` partitioned by ``partition_by``; rows are
     clustered by the partition columns so each task writes few files."""
     cols = list(partition_by)
-    df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    clustered(df, cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

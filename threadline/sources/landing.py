@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadline import schemas
-from threadline.session import path_exists
+from threadline.session import clustered, path_exists
 
 PARTITION_COLUMNS = ["community", "run_date"]
 KIND_SCHEMAS = {"post": schemas.LANDED_POSTS, "comment": schemas.LANDED_COMMENTS}
@@ -36,8 +36,7 @@ def write_landing(df: DataFrame, root: str, kind: str) -> None:
     Write errors raise.
     """
     cols = [c for c in df.columns if c not in PARTITION_COLUMNS] + PARTITION_COLUMNS
-    (df.select(*cols)
-       .repartition(*PARTITION_COLUMNS)
+    (clustered(df.select(*cols), PARTITION_COLUMNS)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*PARTITION_COLUMNS)
