@@ -109,7 +109,7 @@ class HistoryStore:
 
     def exists(self) -> bool:
         from threadline.session import path_exists
-        return path_exists(self.spark, f"{self.data_path}/_SUCCESS")
+        return path_exists(self.spark, f"{self.root}/schema.json")
 
     def _schema(self) -> T.StructType:
         from threadline.session import read_text
