@@ -294,6 +294,19 @@ SELECT DISTINCT c.id, c.body, coalesce(c.author, 'None') AS author, c.created_ut
 FROM comment_dumps c JOIN counts n ON n.id = c.id
 """
 
+PROJECT_WIDE_FIELDS_SQL = f"""
+WITH counts AS ({COUNT_REPLIES_SQL}),
+p AS (SELECT * FROM post_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+c AS (SELECT * FROM comment_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)
+SELECT p.id AS post_id, c.id AS comment_id, coalesce(p.author, 'None') AS post_author,
+       to_timestamp(floor(p.created_utc)) AS post_created_utc,
+       coalesce(lower(regexp_replace(p.edited, '^\\s+|\\s+$', '', 'g')) <> 'false', false) AS edited,
+       CASE WHEN c.id IS NOT NULL THEN coalesce(c.author, 'None') END AS comment_author,
+       to_timestamp(floor(c.created_utc)) AS comment_created_utc, n.num_replies AS comment_num_replies,
+       c.permalink
+FROM p LEFT JOIN c ON c.post_id = p.id LEFT JOIN counts n ON n.id = c.id
+"""
+
 PROJECT_POSTS_SQL = """
 SELECT id, title, score, num_comments, coalesce(author, 'None') AS author, created_utc, url,
        upvote_ratio, over_18, coalesce(lower(regexp_replace(edited, '^\\s+|\\s+$', '', 'g')) <> 'false', false) AS edited, spoiler,

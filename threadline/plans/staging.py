@@ -283,3 +283,19 @@ OVERWRITE_STAGING_TABLE_SQL = """
 SELECT community || '_staging' AS table_name, count(*) AS rows FROM staging_rows
 WHERE run_date = DATE '2024-03-12' GROUP BY community
 """
+
+# The staged rows of 2024-03-15 without their sentiment columns and reply
+# counts: keys, plain and normalised fields, decoded times.
+_EDITED = "coalesce(lower(regexp_replace({c}, '^\\\\s+|\\\\s+$', '', 'g')) <> 'false', false)"
+
+DAILY_TRANSFORM_FIELDS_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM post_dumps WHERE {_DAY}),
+c AS (SELECT DISTINCT * FROM comment_dumps WHERE {_DAY})
+SELECT p.id AS post_id, p.score, coalesce(p.author, 'None') AS post_author,
+       to_timestamp(floor(p.created_utc)) AS post_created_utc, {_EDITED.format(c='p.edited')} AS edited,
+       c.id AS comment_id, CASE WHEN c.id IS NOT NULL THEN coalesce(c.author, 'None') END AS comment_author,
+       to_timestamp(floor(c.created_utc)) AS comment_created_utc, c.score AS comment_score,
+       CASE WHEN c.id IS NOT NULL THEN {_EDITED.format(c='c.edited')} END AS comment_edited,
+       c.parent_id AS comment_parent_id, c.permalink, p.community, DATE '2024-03-15' AS run_date
+FROM p LEFT JOIN c ON c.post_id = p.id
+"""
