@@ -109,3 +109,23 @@ def test_gated_publish_and_write_daily_landing_jobs(spark, data_dir):
     row = staging.gated_publish(spark, folder).first()
     assert row.passed is True and row.rows_written == staging.daily_transform_job(spark, folder).count()
     assert collection.write_daily_landing(spark, folder).count() > 0
+
+
+def test_json_exports_and_thread_records(spark, tmp_path):
+    # made-up export records, with ids that look numeric
+    posts_path, thread_path = tmp_path / "posts.jsonl", tmp_path / "threads.jsonl"
+    posts_path.write_text('{"id": "0012", "title": "t", "score": 3, "created_utc": 1.5, "edited": false, '
+                          '"community": "x", "listing_pos": 1, "fetched_at": "2024-01-01T06:00:00Z"}\n'
+                          '{"id": "1e5", "edited": 1704153600.0, "community": "x", "listing_pos": 2}\n')
+    posts = tables.read_exports(spark, str(posts_path), "post", "json")
+    got = {r.id: r.edited for r in posts.collect()}
+    assert got == {"0012": "false", "1e5": "1704153600.0"}
+    assert dict(posts.dtypes)["id"] == "string"
+    thread_path.write_text(
+        '{"id": "p1", "community": "x", "fetched_at": "2024-01-01T06:00:00Z", "comments": ['
+        '{"id": "c1", "parent_id": "t3_p1", "body": "hi"}, {"id": "c2", "parent_id": "t1_c1"}]}\n'
+        '{"id": "p2", "community": "x", "fetched_at": "2024-01-01T06:00:00Z", "comments": []}\n')
+    p, c = tables.read_thread_records(spark, str(thread_path))
+    assert sorted(r.id for r in p.collect()) == ["p1", "p2"]
+    assert sorted((r.id, r.post_id, r.community) for r in c.collect()) == [("c1", "p1", "x"), ("c2", "p1", "x")]
+    assert c.columns == [f.name for f in schemas.RAW_COMMENTS.fields]
