@@ -57,6 +57,7 @@ CASES = [
     (reporting.daily_comment_sentiment, reporting.DAILY_COMMENT_SENTIMENT_SQL),
     (reporting.daily_author_sentiment, reporting.DAILY_AUTHOR_SENTIMENT_SQL),
     (reporting.metric_by_dimension, reporting.METRIC_BY_DIMENSION_SQL),
+    (reporting.community_daily_sentiment, reporting.COMMUNITY_DAILY_SENTIMENT_SQL),
     (reporting.thread_summary, reporting.THREAD_SUMMARY_SQL),
     (reporting.first_rows, reporting.FIRST_ROWS_SQL),
     (reporting.lookup_comment, reporting.LOOKUP_COMMENT_SQL),

@@ -113,6 +113,22 @@ def daily_author_sentiment(history: DataFrame, skip_authors=("None",)) -> DataFr
         F.avg(F.col("score").cast("double")).alias("avg_sentiment"))
 
 
+def community_daily_sentiment(history: DataFrame) -> DataFrame:
+    """Comments per community, UTC day and stored label, with each label's
+    share of that community-day's comments (placeholders excluded).
+
+    The share is a window over the already aggregated rows (at most one per
+    label), so the window partitions stay a few rows each.
+    """
+    from pyspark.sql import Window
+    counts = (history_comment_rows(history)
+              .groupBy("community", utc_date("comment_created_utc").alias("day"),
+                       F.col("comment_sentiment_label").alias("label"))
+              .agg(F.count("*").alias("comments")))
+    day_total = F.sum("comments").over(Window.partitionBy("community", "day"))
+    return counts.withColumn("share", F.col("comments") / day_total)
+
+
 def default_dimensions() -> dict[str, Column]:
     return {"community": F.col("community"), "day": utc_date("post_created_utc")}
 

@@ -28,6 +28,10 @@ def daily_author_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_author_sentiment(tables.read_history(spark, root))
 
 
+def community_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return reports.community_daily_sentiment(tables.read_history(spark, root))
+
+
 def metric_by_dimension(spark: SparkSession, root: str) -> DataFrame:
     return reports.metric_by_dimension(tables.read_history(spark, root))
 
@@ -123,6 +127,14 @@ SELECT community, CAST(post_created_utc AT TIME ZONE 'UTC' AS DATE) AS day, coun
 FROM ({_POST_ROWS_SQL}) p JOIN cc USING (post_id) GROUP BY 1, 2
 """
 
+COMMUNITY_DAILY_SENTIMENT_SQL = """
+SELECT community, day, label, comments,
+       comments / sum(comments) OVER (PARTITION BY community, day) AS share
+FROM (SELECT community, CAST(comment_created_utc AT TIME ZONE 'UTC' AS DATE) AS day,
+             comment_sentiment_label AS label, count(*) AS comments
+      FROM thread_history WHERE comment_id IS NOT NULL GROUP BY 1, 2, 3)
+"""
+
 _LATEST_COMMENTS_SQL = """
 SELECT * FROM comment_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
 """
