@@ -18,18 +18,28 @@ from threadline.operators.versions import distinct_fetches
 from threadline.sources import tables
 
 
-def _distinct_comments(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_fetches(tables.read_comment_dumps(spark, root))
+def _comments(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_comment_dumps(spark, root)
 
 
-def _distinct_posts(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_fetches(tables.read_post_dumps(spark, root))
+def _posts(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_post_dumps(spark, root)
+
+
+def _once(projected: DataFrame) -> DataFrame:
+    """One row per (id, fetched_at) of a projection.
+
+    Rows equal in (id, fetched_at) are copies, so they project to equal rows;
+    dropping repeats after the projection shuffles only the projected
+    columns, not the full records with their long texts.
+    """
+    return distinct_fetches(projected)
 
 
 def epoch_to_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Comment creation times as instants, fractions dropped."""
-    return _distinct_comments(spark, root).select(
-        "id", "fetched_at", times.epoch_to_timestamp("created_utc").alias("created_ts"))
+    return _once(_comments(spark, root).select(
+        "id", "fetched_at", times.epoch_to_timestamp("created_utc").alias("created_ts")))
 
 
 def to_local_time(spark: SparkSession, root: str, zone: str = "America/Toronto") -> DataFrame:
@@ -68,38 +78,38 @@ def timestamp_to_epoch(spark: SparkSession, root: str) -> DataFrame:
 
 def edited_flag_job(spark: SparkSession, root: str) -> DataFrame:
     """Raw edited values reduced to booleans, in both modes."""
-    return _distinct_posts(spark, root).select(
+    return _once(_posts(spark, root).select(
         "id", "fetched_at", edited_flag("edited").alias("edited"),
-        edited_flag("edited", "not_null").alias("edited_parity"))
+        edited_flag("edited", "not_null").alias("edited_parity")))
 
 
 def author_to_string_job(spark: SparkSession, root: str) -> DataFrame:
     """Comment authors as strings, a missing author as 'None'."""
-    return _distinct_comments(spark, root).select(
-        "id", "fetched_at", author_to_string("author").alias("author_str"))
+    return _once(_comments(spark, root).select(
+        "id", "fetched_at", author_to_string("author").alias("author_str")))
 
 
 def sentiment_score(spark: SparkSession, root: str) -> DataFrame:
     """Lexicon sentiment of every comment body."""
     lex = sentiment.Lexicon.from_table(tables.read_lexicon(spark, root))
-    rows = _distinct_comments(spark, root).select("id", "fetched_at", "body")
-    return sentiment.with_sentiment(rows, "body", "score", lex).select("id", "fetched_at", "score")
+    rows = _comments(spark, root).select("id", "fetched_at", "body")
+    return _once(sentiment.with_sentiment(rows, "body", "score", lex).select("id", "fetched_at", "score"))
 
 
 def enrich_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts with selftext sentiment, its label and the creation instant."""
     lex = sentiment.Lexicon.from_table(tables.read_lexicon(spark, root))
-    rows = _distinct_posts(spark, root).select("id", "fetched_at", "selftext", "created_utc")
-    return enrich(rows, "selftext", lex).select("id", "fetched_at", "sentiment_score",
-                                                "sentiment_label", "created_ts")
+    rows = _posts(spark, root).select("id", "fetched_at", "selftext", "created_utc")
+    return _once(enrich(rows, "selftext", lex).select("id", "fetched_at", "sentiment_score",
+                                                      "sentiment_label", "created_ts"))
 
 
 def enrich_comments(spark: SparkSession, root: str) -> DataFrame:
     """Comments with body sentiment, its label and the creation instant."""
     lex = sentiment.Lexicon.from_table(tables.read_lexicon(spark, root))
-    rows = _distinct_comments(spark, root).select("id", "fetched_at", "body", "created_utc")
-    return enrich(rows, "body", lex).select("id", "fetched_at", "sentiment_score",
-                                            "sentiment_label", "created_ts")
+    rows = _comments(spark, root).select("id", "fetched_at", "body", "created_utc")
+    return _once(enrich(rows, "body", lex).select("id", "fetched_at", "sentiment_score",
+                                                  "sentiment_label", "created_ts"))
 
 
 def custom_scorer(spark: SparkSession, root: str,
@@ -112,7 +122,7 @@ def custom_scorer(spark: SparkSession, root: str,
     if fn is None:
         fn = sentiment.python_rule_scorer(sentiment.Lexicon.from_table(tables.read_lexicon(spark, root)))
     udf = sentiment.custom_scorer(fn)
-    return _distinct_posts(spark, root).select("id", "fetched_at", udf(F.col("selftext")).alias("score"))
+    return _once(_posts(spark, root).select("id", "fetched_at", udf(F.col("selftext")).alias("score")))
 
 
 def sentiment_label(spark: SparkSession, root: str) -> DataFrame:
