@@ -110,8 +110,8 @@ def ancestor_pairs(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         *scope, F.col("id").alias("desc"), F.col("parent").alias("anc"))
     pairs = _checkpoint(edges)
     jump = pairs
-    n = nodes.count()
-    limit = _iteration_limit(n)
+    # A chain has at most one edge per node, so the edge count bounds depth.
+    limit = _iteration_limit(pairs.count() + 1)
     it = 0
     while not jump.isEmpty():
         it += 1
