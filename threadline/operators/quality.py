@@ -7,7 +7,6 @@ from typing import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from threadline import schemas
 
@@ -98,7 +97,3 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str] = schemas.HISTORY_KEY,
     if dataset is not None:
         out = out.select(F.lit(dataset).alias("dataset"), *keys, "n")
     return out
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

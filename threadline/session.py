@@ -87,16 +87,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, hsrc = _jvm_path(spark, src)
-    _, hdst = _jvm_path(spark, dst)
-    return bool(fs.rename(hsrc, hdst))
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    fs, hpath = _jvm_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
