@@ -31,7 +31,9 @@ def _once(projected: DataFrame) -> DataFrame:
 
     Rows equal in (id, fetched_at) are copies, so they project to equal rows;
     dropping repeats after the projection shuffles only the projected
-    columns, not the full records with their long texts.
+    columns. Cheap field functions run before this shuffle; text scoring
+    runs after it, so the scoring is spread over all shuffle partitions
+    however few splits the input has, and copies are scored once.
     """
     return distinct_fetches(projected)
 
@@ -92,24 +94,24 @@ def author_to_string_job(spark: SparkSession, root: str) -> DataFrame:
 def sentiment_score(spark: SparkSession, root: str) -> DataFrame:
     """Lexicon sentiment of every comment body."""
     lex = sentiment.Lexicon.from_table(tables.read_lexicon(spark, root))
-    rows = _comments(spark, root).select("id", "fetched_at", "body")
-    return _once(sentiment.with_sentiment(rows, "body", "score", lex).select("id", "fetched_at", "score"))
+    rows = _once(_comments(spark, root).select("id", "fetched_at", "body"))
+    return sentiment.with_sentiment(rows, "body", "score", lex).select("id", "fetched_at", "score")
 
 
 def enrich_posts(spark: SparkSession, root: str) -> DataFrame:
     """Posts with selftext sentiment, its label and the creation instant."""
     lex = sentiment.Lexicon.from_table(tables.read_lexicon(spark, root))
-    rows = _posts(spark, root).select("id", "fetched_at", "selftext", "created_utc")
-    return _once(enrich(rows, "selftext", lex).select("id", "fetched_at", "sentiment_score",
-                                                      "sentiment_label", "created_ts"))
+    rows = _once(_posts(spark, root).select("id", "fetched_at", "selftext", "created_utc"))
+    return enrich(rows, "selftext", lex).select("id", "fetched_at", "sentiment_score",
+                                                "sentiment_label", "created_ts")
 
 
 def enrich_comments(spark: SparkSession, root: str) -> DataFrame:
     """Comments with body sentiment, its label and the creation instant."""
     lex = sentiment.Lexicon.from_table(tables.read_lexicon(spark, root))
-    rows = _comments(spark, root).select("id", "fetched_at", "body", "created_utc")
-    return _once(enrich(rows, "body", lex).select("id", "fetched_at", "sentiment_score",
-                                                  "sentiment_label", "created_ts"))
+    rows = _once(_comments(spark, root).select("id", "fetched_at", "body", "created_utc"))
+    return enrich(rows, "body", lex).select("id", "fetched_at", "sentiment_score",
+                                            "sentiment_label", "created_ts")
 
 
 def custom_scorer(spark: SparkSession, root: str,
@@ -122,7 +124,8 @@ def custom_scorer(spark: SparkSession, root: str,
     if fn is None:
         fn = sentiment.python_rule_scorer(sentiment.Lexicon.from_table(tables.read_lexicon(spark, root)))
     udf = sentiment.custom_scorer(fn)
-    return _once(_posts(spark, root).select("id", "fetched_at", udf(F.col("selftext")).alias("score")))
+    rows = _once(_posts(spark, root).select("id", "fetched_at", "selftext"))
+    return rows.select("id", "fetched_at", udf(F.col("selftext")).alias("score"))
 
 
 def sentiment_label(spark: SparkSession, root: str) -> DataFrame:
