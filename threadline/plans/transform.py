@@ -3,7 +3,7 @@
 ``daily_transform`` turns one landed run date into staging rows (sentiment,
 labels, decoded times, posts left-joined to comments) and publishes them only
 after the join checksum passes. ``consolidate_batch`` merges staged rows into
-the versioned history, recording the run dates it has applied so a replayed
+the day-partitioned history, recording the run dates it has applied so a replayed
 batch changes nothing.
 """
 
