@@ -2,13 +2,11 @@
 
 Jobs that must cut lineage or stage intermediate tables write them under the
 folder the cluster names in ``spark.checkpoint.dir``; that folder is shared by
-all executors, so a lost executor never takes staged data with it. A local
-session without the setting gets a fresh private folder, as tests need.
+all executors, so a lost executor never takes staged data with it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +15,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting one only for local sessions."""
+    """The configured checkpoint folder, or the one the caller already set."""
+    context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if root and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    root = root or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="threadline-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     return root.rstrip("/")
 
 
