@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadline.llm import decontamination, mixing, near_duplicates, perplexity, sharding
+from threadline.llm import decontamination, language, mixing, near_duplicates, perplexity, quality_rules, repeats, secrets, sharding
+from threadline.session import work_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -48,3 +49,42 @@ def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFra
 def shingle_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by at least three quarters."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+
+
+def quality_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of each document, and whether rules weighted by their accuracy keep it."""
+    rows = quality_rules.judged(_table(spark, root, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                       failed.alias("base_failed"), (~failed & (F.col("good") >= 0.5)).alias("kept"), "good")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: counts by kind, a digest of the basic findings, and all spans."""
+    found = secrets.Ledger(spark, work_path(spark, "secret-ledger")).findings(_table(spark, root, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    base = [r.kind for r in secrets.BASE_RULES]
+    return found.select("doc_id", *map(count, base), F.sha2(joined(F.filter("spans", lambda s: s.kind.isin(base))).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents."""
+    docs = _table(spark, root, "documents").withColumn("held_out", _held_out(4))
+    model = language.LanguageModel(docs.where("not held_out"))
+    return (docs.select("doc_id", "held_out", model.predict(F.col("text")).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
+
+
+def _held_out(parts: int):
+    """Whether a document is kept from training: a fixed one of ``parts`` classes of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2, F.lit(False))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of each document without passages that occur earlier in the corpus."""
+    left = repeats.without_repeats(_table(spark, root, "documents"))
+    lengths = F.transform("removed", lambda r: r.end - r.start)
+    return left.select("doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

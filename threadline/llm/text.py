@@ -41,9 +41,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash of each lower-cased word, in order."""
-    data = np.frombuffer((text or "").encode().lower(), np.uint8)
+def word_hashes(text: str | None, lower: bool = True) -> np.ndarray:
+    """A 64-bit hash of each word, in order."""
+    data = (text or "").encode()
+    data = np.frombuffer(data.lower() if lower else data, np.uint8)
     if not len(data):
         return np.empty(0, np.uint64)
     inside = ~_SPACE[data]
@@ -54,6 +55,16 @@ def word_hashes(text: str | None) -> np.ndarray:
     return mix((total[ends] - total[starts]) * _power(_STEP_BACK, len(data))[starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(data: bytes, width: int) -> np.ndarray:
+    """A hash of each stretch of ``width`` bytes; none if there are fewer."""
+    count = len(data) - width + 1
+    if count < 1:
+        return np.empty(0, np.uint64)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUE[np.frombuffer(data, np.uint8)] * _power(_STEP, len(data)), out=total[1:])
+    return (total[width:] - total[:count]) * _power(_STEP_BACK, count)
+
+
 def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of ``width`` words; of the whole sequence if it is shorter."""
     width = min(width, len(hashes))
