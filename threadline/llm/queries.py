@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadline.llm import decontamination, language, mixing, near_duplicates, perplexity, quality_rules, repeats, secrets, sharding
+from threadline.llm import context_mixing, decontamination, language, mixing, near_duplicates, perplexity, quality_rules, repeats, secrets, sharding
 from threadline.session import work_path
 
 
@@ -88,3 +88,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     lengths = F.transform("removed", lambda r: r.end - r.start)
     return left.select("doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well a model of six sevenths of the documents predicts each of them."""
+    return context_mixing.corpus_scores(_table(spark, root, "documents").withColumn("held_out", _held_out(7)), "held_out")
