@@ -113,9 +113,7 @@ def test_replaying_applied_batch_changes_nothing(spark, data_dir, tmp_path):
     store = HistoryStore(spark, str(tmp_path / "history"), initial=tables.read_history(spark, folder))
     staged = tables.read_staged(spark, folder)
     first = consolidate_batches(store, staged).checkpoint()
-    version = store.ledger.current()
     again = consolidate_batches(store, staged.where(F.col("run_date") == F.lit(dt.date(2024, 3, 12))))
-    assert store.ledger.current() == version
     assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
 
 
@@ -149,3 +147,33 @@ def test_stream_in_two_arrivals_equals_batch_replay(spark, data_dir, tmp_path):
     got = stream_consolidate(spark, str(incoming), store, checkpoint)
     want = staging.replay_staging_batches(spark, folder)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_split_and_reversed_arrivals_equal_replay(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/sf0.01"
+    staged = tables.read_staged(spark, folder)
+    want = staging.replay_staging_batches(spark, folder).checkpoint()
+    half = F.pmod(F.xxhash64("post_id", "comment_id"), F.lit(2)) == 0
+    late = F.col("run_date") > F.lit(dt.date(2024, 3, 20))
+    store = HistoryStore(spark, str(tmp_path / "history"), initial=tables.read_history(spark, folder))
+    for part in (half & late, half & ~late, ~half & late, ~half & ~late, half & late):
+        consolidate_batches(store, staged.where(part))
+    got = store.read()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_second_run_on_a_date_reaches_the_history(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    day = dt.date(2024, 3, 12)
+    consolidate_batches(store, _rows(spark, [("p1", "c1", 1), ("p2", None, 1)], day))
+    consolidate_batches(store, _rows(spark, [("p1", "c1", 2), ("p1", "c2", 2)], day))
+    assert _keyed(store.read()) == _sorted([("p1", "c1", 2), ("p1", "c2", 2), ("p2", None, 1)])
+
+
+def test_failed_write_leaves_the_history_readable(spark, tmp_path):
+    store = HistoryStore(spark, str(tmp_path / "history"))
+    consolidate_batches(store, _rows(spark, [("p1", "c1", 1)], dt.date(2024, 3, 12)))
+    broken = store.read_runs().withColumn("title", F.raise_error(F.lit("write failed")).cast("string"))
+    with pytest.raises(Exception):
+        store.publish(broken)
+    assert _keyed(store.read()) == [("p1", "c1", 1)]

@@ -115,3 +115,13 @@ def test_title_is_never_scored(spark, lexicon_df):
     from threadline.operators.enrich import enrich
     assert enrich(df, "selftext", lex).first().sentiment_score == 0.0
     assert not math.isnan(0.0)
+
+
+def test_large_lexicon_gives_the_same_scores(spark):
+    # made-up words; the first ten are in the text
+    words = {"w" + "".join(chr(97 + int(d)) for d in str(i)): (i % 201) - 100 for i in range(5000)}
+    lexicon = S.Lexicon(words, {"very": 150}, ["not"])
+    small = S.Lexicon(dict(list(words.items())[:10]), {"very": 150}, ["not"])
+    rows = spark.createDataFrame([("very " + " ".join(list(words)[:10]),), ("not very wd",), ("",), (None,)], "text string")
+    scores = lambda x: [r.score for r in S.with_sentiment(rows, "text", "score", x).collect()]
+    assert scores(lexicon) == scores(small)

@@ -8,7 +8,7 @@ as ``TIMESTAMP_NTZ``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -51,49 +51,37 @@ def minus_days(ts, days: int | float) -> Column:
     return F.timestamp_micros(F.unix_micros(_col(ts)) - F.lit(micros))
 
 
-def _session_zone(spark: SparkSession | None) -> str:
-    spark = spark or SparkSession.active()
-    return spark.conf.get("spark.sql.session.timeZone")
+def _local_micros(ts, zone: str) -> Column:
+    """Microseconds that the wall clock in ``zone`` shows since 1970-01-01 00:00."""
+    return F.unix_micros(F.from_utc_timestamp(_col(ts), zone))
 
 
-def to_local_time(ts, zone: str = "America/Toronto", spark: SparkSession | None = None) -> Column:
-    """The wall-clock time of an instant in ``zone`` (daylight saving applied).
+def to_local_time(ts, zone: str = "America/Toronto") -> Column:
+    """The wall-clock time of an instant in ``zone`` (daylight saving applied)."""
+    seconds = (_local_micros(ts, zone).cast("decimal(18,0)") / MICROS_PER_SECOND).cast("decimal(18,6)")
+    none = F.lit(0)
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(none, none, none, seconds)
 
-    Casting to ``TIMESTAMP_NTZ`` gives the wall clock in the session zone;
-    converting from the session zone to ``zone`` makes the result independent
-    of the session setting.
-    """
-    session_zone = _session_zone(spark)
-    return F.convert_timezone(F.lit(session_zone), F.lit(zone), _col(ts).cast("timestamp_ntz"))
 
-
-def from_local_time(local_ntz, zone: str, spark: SparkSession | None = None) -> Column:
-    """The instant at which the wall clock in ``zone`` shows ``local_ntz``."""
-    session_zone = _session_zone(spark)
-    return F.convert_timezone(F.lit(zone), F.lit(session_zone), _col(local_ntz)).cast("timestamp")
-
-
-def local_date(ts, zone: str, spark: SparkSession | None = None) -> Column:
+def local_date(ts, zone: str) -> Column:
     """The calendar date of an instant in ``zone``."""
-    return F.to_date(to_local_time(ts, zone, spark))
+    micros = _local_micros(ts, zone)
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY).cast("int"))
 
 
-def day_start(ts, zone: str = "UTC", spark: SparkSession | None = None) -> Column:
+def day_start(ts, zone: str = "UTC") -> Column:
     """The instant of the midnight that begins the instant's day in ``zone``."""
-    if zone.upper() in ("UTC", "Z", "+00:00", "ETC/UTC"):
-        micros = F.unix_micros(_col(ts))
-        return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)))
-    local = to_local_time(ts, zone, spark)
-    return from_local_time(F.date_trunc("day", local).cast("timestamp_ntz"), zone, spark)
+    micros = _local_micros(ts, zone)
+    return F.to_utc_timestamp(F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_DAY))), zone)
 
 
-def run_date_key(ts, zone: str = "America/Toronto", spark: SparkSession | None = None) -> Column:
+def run_date_key(ts, zone: str = "America/Toronto") -> Column:
     """The local date of an instant as ``year/month/day`` without zero padding."""
-    return F.date_format(local_date(ts, zone, spark), "yyyy/M/d")
+    return F.date_format(local_date(ts, zone), "yyyy/M/d")
 
 
-def same_local_date(a, b, zone: str = "UTC", spark: SparkSession | None = None) -> Column:
+def same_local_date(a, b, zone: str = "UTC") -> Column:
     """True when two instants fall on the same calendar date in ``zone``."""
     if zone.upper() in ("UTC", "Z", "+00:00", "ETC/UTC"):
         return utc_date(a) == utc_date(b)
-    return local_date(a, zone, spark) == local_date(b, zone, spark)
+    return local_date(a, zone) == local_date(b, zone)

@@ -6,14 +6,13 @@ row is a merge candidate when it has a comment, or when its post is not yet
 known to the table; candidates replace rows with the same key (NULL equal to
 NULL) and are otherwise inserted; nothing is deleted.
 
-All functions are pure DataFrame transformations. Target rows are never
-re-aggregated: the result is ``target LEFT ANTI candidates`` plus the
-candidates, so when a batch is small Spark broadcasts the candidate keys and
-streams the history without shuffling it.
+All functions are pure DataFrame transformations. Stored rows are never
+aggregated; only a batch's own rows are.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +23,9 @@ from threadline import schemas
 from threadline.operators.quality import duplicate_keys
 
 KEY = schemas.HISTORY_KEY
+FIRST_RUN, LAST_RUN = "first_run_date", "last_run_date"
+#: The run date of rows that the history had before any run.
+ORIGIN = dt.date(1900, 1, 1)
 
 
 class DuplicateKeyError(ValueError):
@@ -106,40 +108,52 @@ def consolidate(target: DataFrame, batch: DataFrame, check_keys: bool = True) ->
     return upsert(synced, candidates(batch, synced), KEY, null_safe=True)
 
 
-def apply_batches(target: DataFrame, staged: DataFrame, order_col: str = "run_date",
-                  check_keys: bool = True) -> DataFrame:
-    """Apply every batch of ``staged`` in ``order_col`` order, set-based.
+def with_runs(rows: DataFrame, run) -> DataFrame:
+    """Rows with the first and the last run date that supplied their key."""
+    return rows.withColumns({FIRST_RUN: run, LAST_RUN: run})
+
+
+def merge_runs(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """Merge staged rows into stored ones; the order in which they come doesn't matter.
+
+    Both have the columns FIRST_RUN and LAST_RUN. A comment row comes from the latest
+    run date that has its key, and on equal dates from ``staged``. A post's
+    placeholder stays only if it comes from the post's first run date; the original
+    history counts as a run before all others. Columns follow ``staged``. Equal keys
+    within one run date must not occur.
+    """
+    columns = [c for c in staged.columns if c not in KEY + [FIRST_RUN, LAST_RUN]]
+    stored = sync_schema(stored, staged.schema)
+    # a comment takes its latest version, a placeholder its earliest
+    age = F.datediff(F.col(LAST_RUN), F.lit(ORIGIN))
+    newest = (staged.groupBy(*KEY).agg(F.min(FIRST_RUN).alias(FIRST_RUN), F.max_by(
+        F.struct(*columns, LAST_RUN), F.when(F.col("comment_id").isNull(), -age).otherwise(age)).alias("row"))
+        .select(*KEY, FIRST_RUN, "row.*"))
+    old, new = stored.alias("old"), newest.alias("new")
+    same = F.col("old.post_id").eqNullSafe(F.col("new.post_id")) & F.col("old.comment_id").eqNullSafe(F.col("new.comment_id"))
+    later = F.when(F.col("new.comment_id").isNull(), F.col(f"new.{LAST_RUN}") <= F.col(f"old.{LAST_RUN}")).otherwise(
+        F.col(f"new.{LAST_RUN}") >= F.col(f"old.{LAST_RUN}"))
+    wins = F.col(f"old.{LAST_RUN}").isNull() | F.coalesce(later, F.lit(False))
+    merged = old.join(new, same, "full_outer").select(
+        F.least(f"old.{FIRST_RUN}", f"new.{FIRST_RUN}").alias(FIRST_RUN),
+        *[F.when(wins, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in staged.columns if c != FIRST_RUN])
+    runs = stored.select(*KEY, FIRST_RUN).unionByName(newest.select(*KEY, FIRST_RUN))
+    stale = (runs.groupBy("post_id").agg(F.min(FIRST_RUN).alias("first"), F.min(F.when(F.col("comment_id").isNull(), F.col(FIRST_RUN))).alias("placeholder"))
+             .where("placeholder > first").select(F.col("post_id").alias("stale_post")))
+    return merged.join(stale, (F.col("post_id") == F.col("stale_post")) & F.col("comment_id").isNull(), "left_anti").select(*staged.columns)
 
-    Applying batches one at a time is a fold, but its result has a closed
-    form, so all batches are applied in one pass:
 
-    * a row with a comment is always a candidate, and the latest batch that
-      holds its key wins;
-    * a post is known before batch D exactly when the target holds it or some
-      earlier batch has any row of it, so a placeholder is a candidate only in
-      the first batch holding its post, and only if the target lacks the post.
+def apply_batches(target: DataFrame, staged: DataFrame, order_col: str = "run_date",
+                  check_keys: bool = True) -> DataFrame:
+    """Apply every batch of ``staged`` in ``order_col`` order, in one pass.
 
-    The result equals merging the batches one by one with ``consolidate``,
-    and keeps the target's schema projected onto the batches' columns.
+    The result equals merging the batches one by one with ``consolidate``, and has
+    the batches' columns.
     """
     if check_keys:
         require_unique_keys(staged, KEY + [order_col])
-    data_cols = [c for c in staged.columns if c != order_col]
-    synced = sync_schema(target, T.StructType([staged.schema[c] for c in data_cols]))
-    first_seen = staged.groupBy("post_id").agg(F.min(order_col).alias("__first"))
-    first_placeholders = (staged.where(F.col("comment_id").isNull())
-                          .join(first_seen, "post_id")
-                          .where(F.col(order_col) == F.col("__first"))
-                          .drop("__first"))
-    known = known_posts(synced, first_placeholders)
-    placeholders = first_placeholders.join(known, "post_id", "left_anti")
-    real = staged.where(F.col("comment_id").isNotNull())
-    cands = real.unionByName(placeholders)
-    latest = (cands.groupBy(*KEY)
-              .agg(F.max_by(F.struct(*[c for c in data_cols if c not in KEY]), order_col).alias("__v"))
-              .select(*KEY, "__v.*")
-              .select(*data_cols))
-    return upsert(synced, latest, KEY, null_safe=True)
+    rows = with_runs(staged, F.col(order_col)).drop(order_col)
+    return merge_runs(with_runs(target, F.lit(ORIGIN)), rows).drop(FIRST_RUN, LAST_RUN)
 
 
 def drop_stale_placeholders(history: DataFrame) -> DataFrame:

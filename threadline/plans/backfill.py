@@ -152,8 +152,8 @@ def _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zo
 
     run_info = runs.select(
         "community", "seq", "run_ts", _micros(F.col("run_ts")).alias("run_us"),
-        _micros(day_start(F.col("run_ts"), zone, spark)).alias("end_us"),
-        F.datediff(local_date(F.col("run_ts"), zone, spark), F.lit("1970-01-01")).alias("run_day"))
+        _micros(day_start(F.col("run_ts"), zone)).alias("end_us"),
+        F.datediff(local_date(F.col("run_ts"), zone), F.lit("1970-01-01")).alias("run_day"))
     fetch_rows = posts.join(runs.select("community", F.col("run_ts").alias("fetched_at"), "seq"),
                             ["community", "fetched_at"], "left_semi")
     top = top_listing(fetch_rows, k).select("community", F.col("fetched_at").alias("run_ts"), "id",
@@ -184,7 +184,7 @@ def _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zo
                        timestamp_to_epoch("window_end"))
     kept_comments = latest.join(counts, ["community", "run_ts", "id"]).where(window).checkpoint()
 
-    run_date = local_date(F.col("run_ts"), zone, spark)
+    run_date = local_date(F.col("run_ts"), zone)
     last_of_day = Window.partitionBy("community", "run_date").orderBy(F.col("run_ts").desc())
     landing_runs = (runs_out.select("community", "run_ts", run_date.alias("run_date"))
                     .withColumn("__r", F.row_number().over(last_of_day)).where("__r = 1").drop("__r"))

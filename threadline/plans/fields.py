@@ -48,21 +48,21 @@ def to_local_time(spark: SparkSession, root: str, zone: str = "America/Toronto")
     """Run-state instants as wall-clock times in ``zone``."""
     s = tables.read_extract_state(spark, root)
     return s.select("community",
-                    times.to_local_time("pipeline_run_date", zone, spark).alias("run_local"),
-                    times.to_local_time("extraction_start_date", zone, spark).alias("start_local"),
-                    times.to_local_time("extraction_end_date", zone, spark).alias("end_local"))
+                    times.to_local_time("pipeline_run_date", zone).alias("run_local"),
+                    times.to_local_time("extraction_start_date", zone).alias("start_local"),
+                    times.to_local_time("extraction_end_date", zone).alias("end_local"))
 
 
 def run_date_key(spark: SparkSession, root: str, zone: str = "America/Toronto") -> DataFrame:
     """Each stored run's local date as an unpadded year/month/day key."""
     s = tables.read_extract_state(spark, root)
-    return s.select("community", times.run_date_key("pipeline_run_date", zone, spark).alias("run_date_key"))
+    return s.select("community", times.run_date_key("pipeline_run_date", zone).alias("run_date_key"))
 
 
 def day_start(spark: SparkSession, root: str, zone: str = "UTC") -> DataFrame:
     """Midnight beginning each stored run's day in ``zone``."""
     s = tables.read_extract_state(spark, root)
-    return s.select("community", times.day_start("pipeline_run_date", zone, spark).alias("day_start"))
+    return s.select("community", times.day_start("pipeline_run_date", zone).alias("day_start"))
 
 
 def lookback_start(spark: SparkSession, root: str, lookback_days: float = 2) -> DataFrame:

@@ -218,14 +218,15 @@ def collect_run(spark: SparkSession, posts: DataFrame, comments: DataFrame,
     batch = select_run(posts, comments, state, run_ts, k, lookback_days, zone, refresh_days)
     batch = RunBatch(batch.windows.checkpoint(), batch.listed.checkpoint(),
                      batch.posts.checkpoint(), batch.comments.checkpoint())
-    run_date = local_date(F.lit(instant(run_ts)), zone, spark)
+    run_date = local_date(F.lit(instant(run_ts)), zone)
     lp = landed_posts(batch, run_date, edited_mode).checkpoint()
     lc = landed_comments(batch, run_date, edited_mode).checkpoint()
     new_state = next_state(batch, run_ts, monotone_mark=bool(refresh_days)).checkpoint()
     verify_outputs(spark, lp.drop("community", "run_date"), lc.drop("community", "run_date"),
                    new_state.drop("community"))
-    landing.write_landing(lp, landing_root, "post")
-    landing.write_landing(lc, landing_root, "comment")
+    day = spark.range(1).select(run_date.alias("d")).first().d
+    landing.write_landing(lp, landing_root, "post", [day])
+    landing.write_landing(lc, landing_root, "comment", [day])
     store.replace(new_state)
     return CollectedRun(store.read(), lp, lc)
 

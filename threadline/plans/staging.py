@@ -114,7 +114,7 @@ def daily_run(spark: SparkSession, root: str, run_ts=RUN_TS, k: int = 50, lookba
     gate(posts, comments)
     staged = build_staging(posts, comments, _lexicon(spark, root), run_date)
     staging = StagingArea(spark, work_path(spark, "staging"))
-    staging.publish(staged)
+    staging.publish(staged, run_date)
     published = staging.read(run_date)
     consolidate_batches(_history_store(spark, root), published)
     return published.select("post_id", "comment_id", "community", "score", "comment_score",
@@ -157,8 +157,7 @@ def replay_staging_batches(spark: SparkSession, root: str) -> DataFrame:
 def drop_stale_placeholders(spark: SparkSession, root: str) -> DataFrame:
     """The history without placeholders of posts that gained comments."""
     store = _history_store(spark, root)
-    cleaned = merge.drop_stale_placeholders(store.read())
-    store.publish(cleaned, store.applied())
+    store.publish(merge.drop_stale_placeholders(store.read_runs()))
     return store.read()
 
 

@@ -2,18 +2,14 @@
 
 ``daily_transform`` turns one landed run date into staging rows (sentiment,
 labels, decoded times, posts left-joined to comments) and publishes them only
-after the join checksum passes. ``consolidate_batch`` merges staged rows into
-the day-partitioned history, recording the run dates it has applied so a replayed
-batch changes nothing.
+after the join checksum passes. ``consolidate_batches`` merges staged rows into
+the history; a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from threadline import schemas
 from threadline.functions.sentiment import Lexicon
@@ -22,12 +18,9 @@ from threadline.operators.enrich import staging_rows
 from threadline.operators.quality import join_checksum, require_checksum
 from threadline.plans.ingest import to_date
 from threadline.sources import landing
-from threadline.sources.files import read_partitioned
 from threadline.functions.times import utc_date
-from threadline.session import checkpoint_root, clustered
-from threadline.sources.versioned import VersionedTable
+from threadline.sources.folders import FolderTable
 
-APPLIED = T.StructType([T.StructField("run_date", T.DateType(), True)])
 STAGING_PARTITIONS = ["community", "run_date"]
 
 
@@ -44,26 +37,17 @@ def gate(posts: DataFrame, comments: DataFrame) -> dict:
 
 
 class StagingArea:
-    """Staged rows stored as Parquet partitioned by community and run date;
-    publishing a run date replaces that date's partitions only."""
+    """Staged rows in a folder for each community and run date."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.table = FolderTable(spark, root, STAGING_PARTITIONS)
 
-    def publish(self, rows: DataFrame) -> None:
-        (clustered(rows.select(*[f.name for f in schemas.STAGED.fields]), STAGING_PARTITIONS)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*STAGING_PARTITIONS).parquet(self.root))
+    def publish(self, rows: DataFrame, run_date=None) -> None:
+        """Replace the partitions in ``rows`` and all that was staged for ``run_date``."""
+        self.table.write(rows.select(*schemas.STAGED.names), {"run_date": [to_date(run_date)] if run_date is not None else ()})
 
     def read(self, run_date=None) -> DataFrame:
-        from threadline.session import path_exists
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], schemas.STAGED)
-        rows = read_partitioned(self.spark, self.root, schemas.STAGED)
-        if run_date is not None:
-            rows = rows.where(F.col("run_date") == F.lit(to_date(run_date)).cast("date"))
-        return rows.select(*[f.name for f in schemas.STAGED.fields])
+        return self.table.read(schemas.STAGED, {"run_date": [to_date(run_date)]} if run_date is not None else None)
 
 
 def daily_transform(spark: SparkSession, landing_root: str, lexicon: Lexicon, run_date,
@@ -77,21 +61,18 @@ def daily_transform(spark: SparkSession, landing_root: str, lexicon: Lexicon, ru
     posts = landing.scan_daily(spark, landing_root, "post", run_date)
     comments = landing.scan_daily(spark, landing_root, "comment", run_date).drop("community", "run_date")
     gate(posts, comments)
-    staging.publish(build_staging(posts.drop("run_date"), comments, lexicon, run_date))
+    staging.publish(build_staging(posts.drop("run_date"), comments, lexicon, run_date), run_date)
     return staging.read(run_date)
 
 
 class HistoryStore:
-    """The consolidated history, partitioned by the post's UTC creation day,
-    with a versioned ledger of the run dates already applied.
+    """The consolidated history, in a folder for each UTC creation day of posts.
 
-    A post's creation day never changes, so a daily batch touches few day
-    partitions; a merge reads and rewrites only those (dynamic partition
-    overwrite), never the whole table. Each partition is swapped whole when
-    the write commits, and the ledger is written after the data, so a merge
-    interrupted after the data commit is repaired by running the same batch
-    again, which changes nothing further. A batch with a different schema
-    rewrites every partition, so the table keeps one schema.
+    A post's creation day never changes, so a daily batch reads and replaces few
+    folders. Each row also keeps the first and the last run date that supplied its
+    key, which makes merges independent of their order. A batch with a different
+    schema rewrites every day, so the table keeps one schema. A failed write leaves
+    the history as it was.
 
     ``initial`` is the history to start from when ``root`` holds none yet
     (it is imported on the first merge); without it a missing history is
@@ -102,94 +83,41 @@ class HistoryStore:
 
     def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.data_path = f"{self.root}/data"
-        self.ledger = VersionedTable(spark, f"{self.root}/applied", {"data": APPLIED})
+        self.table = FolderTable(spark, root, [self.DAY])
         self.initial = initial
 
-    def exists(self) -> bool:
-        from threadline.session import path_exists
-        return path_exists(self.spark, f"{self.root}/schema.json")
-
-    def _schema(self) -> T.StructType:
-        from threadline.session import read_text
-        text = read_text(self.spark, f"{self.root}/schema.json")
-        return T.StructType.fromJson(json.loads(text)) if text else schemas.HISTORY
-
-    def read_with_day(self) -> DataFrame:
-        schema = self._schema()
-        if self.exists():
-            full = T.StructType(schema.fields + [T.StructField(self.DAY, T.DateType(), True)])
-            return self.spark.read.schema(full).parquet(self.data_path)
-        base = self.initial if self.initial is not None else self.spark.createDataFrame([], schema)
-        return base.withColumn(self.DAY, utc_date("post_created_utc"))
+    def read_runs(self, days: list | None = None) -> DataFrame:
+        """Rows with their run dates, of all days or the given ones."""
+        schema = self.table.schema()
+        if schema:
+            return self.table.read(schema, None if days is None else {self.DAY: days}).drop(self.DAY)
+        base = self.initial if self.initial is not None else self.spark.createDataFrame([], schemas.HISTORY)
+        return merge.with_runs(base, F.lit(merge.ORIGIN))
 
     def read(self) -> DataFrame:
-        return self.read_with_day().drop(self.DAY)
+        return self.read_runs().drop(merge.FIRST_RUN, merge.LAST_RUN)
 
-    def applied(self) -> DataFrame:
-        return self.ledger.read_or_empty("data")
-
-    def write_days(self, rows: DataFrame, schema: T.StructType, all_days: bool) -> None:
-        """Write rows (with post_day) replacing only their day partitions, or
-        the whole table when ``all_days``."""
-        from threadline.session import write_text
-        writer = clustered(rows, [self.DAY]).write.mode("overwrite").partitionBy(self.DAY)
-        if not all_days:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.data_path)
-        write_text(self.spark, f"{self.root}/schema.json", schema.json(), overwrite=True)
-
-    def publish(self, history: DataFrame, applied: DataFrame) -> None:
-        """Replace the whole history (used for table-wide clean-ups)."""
-        rows = history.withColumn(self.DAY, utc_date("post_created_utc")).checkpoint()
-        self.write_days(rows, T.StructType([f for f in history.schema.fields]), all_days=True)
-        self.ledger.publish({"data": applied.distinct().repartition(1)})
+    def publish(self, rows: DataFrame, days: list | None = None) -> None:
+        """Replace the given days, or the whole history, by rows with their run dates."""
+        self.table.write(rows.withColumn(self.DAY, utc_date("post_created_utc")),
+                         {self.DAY: days or ()}, everything=days is None)
 
 
 def consolidate_batches(store: HistoryStore, staged: DataFrame) -> DataFrame:
-    """Merge staged rows (history columns + run_date) into the history in
-    run-date order, skipping run dates the history has already applied.
-
-    Only the day partitions holding the batch's posts are read and
-    rewritten: the days come from the batch rows and from a column-pruned
-    semi join of the history's (post_id, post_day) against the batch's post
-    ids, and the merge itself runs on those partitions alone (every rule is
-    decided per post and key, and a post's rows are found through its ids).
-    The merged rows are checkpointed before the partitions they came from
-    are overwritten.
+    """Merge staged rows (history columns + run_date) into the history.
+
+    Run dates may come in any order, in parts and repeatedly. Only the creation days
+    of the batch's posts are read and written.
     """
-    checkpoint_root(store.spark)
-    done = store.applied()
-    todo = staged.join(done, "run_date", "left_anti")
-    if todo.isEmpty():
+    merge.require_unique_keys(staged, merge.KEY + ["run_date"])
+    day_rows = staged.select(utc_date("post_created_utc")).distinct().collect()  # one row for each calendar day
+    if not day_rows:
         return store.read()
-    batch_schema = T.StructType([f for f in todo.schema.fields if f.name != "run_date"])
-    current = store.read_with_day()
-    stored_schema = T.StructType([f for f in current.schema.fields if f.name != HistoryStore.DAY])
-    same_schema = [(f.name, f.dataType) for f in stored_schema.fields] == \
-        [(f.name, f.dataType) for f in batch_schema.fields]
-    if same_schema and store.exists():
-        batch_posts = todo.select("post_id").distinct()
-        days = (current.select("post_id", HistoryStore.DAY).join(batch_posts, "post_id", "left_semi")
-                .select(HistoryStore.DAY)
-                .unionByName(todo.select(utc_date("post_created_utc").alias(HistoryStore.DAY)))
-                .distinct())
-        # At most one value per calendar day, so the list stays small; as a
-        # literal IN list it prunes the scan to those partitions statically.
-        day_list = [r[0] for r in days.collect()]
-        in_days = F.col(HistoryStore.DAY).isin(*[d for d in day_list if d is not None])
-        if None in day_list:
-            in_days = in_days | F.col(HistoryStore.DAY).isNull()
-        touched = current.where(in_days).drop(HistoryStore.DAY)
-        all_days = False
-    else:
-        touched = current.drop(HistoryStore.DAY)
-        all_days = True
-    merged = merge.apply_batches(touched, todo)
-    rows = merged.withColumn(HistoryStore.DAY, utc_date("post_created_utc")).checkpoint()
-    store.write_days(rows, batch_schema, all_days)
-    store.ledger.publish({"data": done.unionByName(todo.select("run_date").distinct()).repartition(1)})
+    rows = merge.with_runs(staged, F.col("run_date")).drop("run_date")
+    schema = store.table.schema()
+    named = lambda fields: {f.name: f.dataType for f in fields if f.name != HistoryStore.DAY}
+    days = [r[0] for r in day_rows] if schema and named(schema.fields) == named(rows.schema.fields) else None
+    store.publish(merge.merge_runs(store.read_runs(days), rows), days)
     return store.read()
 
 

@@ -1,19 +1,19 @@
 """The landing zone: posts and comments stored by community and run date.
 
-Layout: ``<root>/<kind>/community=<name>/run_date=<yyyy-mm-dd>/part-*.parquet``
-with kind ``post`` or ``comment``. Key=value folders give partition pruning
-for free, and dynamic partition overwrite replaces exactly the partitions a
-run writes while every other date stays as it was.
+Each kind (``post`` or ``comment``) is a table with a folder for each community and
+run date. A run replaces its own folders; every other date stays as it was.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadline import schemas
-from threadline.session import clustered, path_exists
+from threadline.sources.folders import FolderTable
 
 PARTITION_COLUMNS = ["community", "run_date"]
 KIND_SCHEMAS = {"post": schemas.LANDED_POSTS, "comment": schemas.LANDED_COMMENTS}
@@ -28,19 +28,19 @@ def kind_path(root: str, kind: str) -> str:
     return f"{root.rstrip('/')}/{kind}"
 
 
-def write_landing(df: DataFrame, root: str, kind: str) -> None:
-    """Land rows (data columns plus community and run_date), replacing only
-    the (community, run_date) partitions present in ``df``.
+def _table(spark: SparkSession, root: str, kind: str) -> FolderTable:
+    return FolderTable(spark, kind_path(root, kind), PARTITION_COLUMNS)
+
+
+def write_landing(df: DataFrame, root: str, kind: str, run_dates: Sequence = ()) -> None:
+    """Land rows (data columns plus community and run_date), replacing the
+    (community, run_date) partitions present in ``df``.
 
-    Rows are clustered by partition first so each task writes few files.
-    Write errors raise.
+    Everything landed before for ``run_dates`` goes as well, so a community that
+    keeps nothing in a rerun leaves no old rows. Write errors raise and leave the
+    landing as it was.
     """
-    cols = [c for c in df.columns if c not in PARTITION_COLUMNS] + PARTITION_COLUMNS
-    (clustered(df.select(*cols), PARTITION_COLUMNS)
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*PARTITION_COLUMNS)
-       .parquet(kind_path(root, kind)))
+    _table(df.sparkSession, root, kind).write(df, {"run_date": run_dates})
 
 
 def read_landing(spark: SparkSession, root: str, kind: str,
@@ -49,11 +49,7 @@ def read_landing(spark: SparkSession, root: str, kind: str,
 
     ``schema`` gives the data columns (default: the kind's landed fields).
     """
-    schema = _with_partitions(schema or KIND_SCHEMAS[kind])
-    path = kind_path(root, kind)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return _table(spark, root, kind).read(_with_partitions(schema or KIND_SCHEMAS[kind]))
 
 
 def scan_daily(spark: SparkSession, root: str, kind: str, run_date, community: str | None = None,
