@@ -129,3 +129,23 @@ def test_json_exports_and_thread_records(spark, tmp_path):
     assert sorted(r.id for r in p.collect()) == ["p1", "p2"]
     assert sorted((r.id, r.post_id, r.community) for r in c.collect()) == [("c1", "p1", "x"), ("c2", "p1", "x")]
     assert c.columns == [f.name for f in schemas.RAW_COMMENTS.fields]
+
+
+def test_csv_keeps_edge_white_space(spark, tmp_path):
+    rows = spark.createDataFrame([(" lead", 1), ("trail ", 2), (" a, b ", 3), ("two\nlines", 4), (None, 5)], "x string, n int")
+    files.write_csv(rows, str(tmp_path / "csv"))
+    back = files.read_csv(spark, str(tmp_path / "csv"), rows.schema)
+    assert sorted(back.collect(), key=lambda r: r.n) == rows.collect()
+
+
+def test_rerun_replaces_its_whole_run_date(spark, tmp_path):
+    root, day, kind = str(tmp_path / "landing"), dt.date(2024, 1, 2), "id string, community string, run_date date"
+    landing.write_landing(spark.createDataFrame([("a", "x", day), ("b", "y", day), ("c", "y", dt.date(2024, 1, 1))], kind), root, "post", [day])
+    landing.write_landing(spark.createDataFrame([("d", "x", day)], kind), root, "post", [day])
+    back = landing.read_landing(spark, root, "post", spark.createDataFrame([], "id string").schema)
+    assert sorted(r.id for r in back.collect()) == ["c", "d"]
+
+
+def test_missing_table_counts_as_empty(spark, data_dir):
+    found = staging.check_not_empty(spark, f"{data_dir}/sf0.001", ("post_dumps", "absent"))
+    assert {r.name: r.passed for r in found.collect()} == {"post_dumps": True, "absent": False}

@@ -16,7 +16,7 @@ from threadline.operators.threads import comment_nodes, reply_counts
 from threadline.plans import ingest
 from threadline.plans.transform import (HistoryStore, StagingArea, build_staging,
                                         consolidate_batches, daily_transform, gate)
-from threadline.session import work_path
+from threadline.session import path_exists, work_path
 from threadline.sources import files, tables
 from threadline.sources.state import RunStateStore
 
@@ -167,6 +167,14 @@ def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(quality.duplicate_keys(tables.read_staged(spark, root), dataset="staging_rows")))
 
 
+def check_not_empty(spark: SparkSession, root: str,
+                    names=("post_dumps", "comment_dumps", "extract_state", "staging_rows")) -> DataFrame:
+    """Whether each table of the folder exists and has rows."""
+    paths = {name: f"{root}/{name}.parquet" for name in names}
+    return quality.check_not_empty(spark, {
+        name: spark.read.parquet(path) if path_exists(spark, path) else None for name, path in paths.items()})
+
+
 def filter_not_null(spark: SparkSession, root: str) -> DataFrame:
     h = tables.read_history(spark, root)
     return h.where(F.col("comment_id").isNotNull()).select("post_id", "comment_id", "comment_score")

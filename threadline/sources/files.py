@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 
 from threadline.session import clustered, path_exists
 
-# CSV dialect: header line, '"' quotes, quotes inside a field doubled.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
+# CSV dialect: header line, '"' quotes, quotes inside a field doubled, white space kept.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -27,7 +28,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headered CSV that reads back to the same rows: fields holding
-    commas, quotes or line breaks are quoted, NULL is an empty field."""
+    commas, quotes or line breaks are quoted, NULL is an empty field. An empty
+    string reads back as NULL, and a row of one NULL column is an empty line,
+    which readers skip."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
