@@ -34,7 +34,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a training run takes of each document so that sources meet their target weights."""
     return (mixing.mix_sources(_table(spark, root, "documents"))
             .select("doc_id", "source", "size", "source_size", "target", "taken", "positions")
-            .orderBy(F.try_element_at("positions", F.lit(1))))
+            .orderBy(F.try_element_at("positions", F.lit(1)), "doc_id"))
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
