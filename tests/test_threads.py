@@ -1,5 +1,7 @@
 """Reply trees: small known shapes, long chains and cycles."""
 
+import random
+
 import pytest
 
 from threadline.operators import threads
@@ -35,3 +37,23 @@ def test_cycle_raises(spark):
         threads.reply_counts(nodes).collect()
     with pytest.raises(threads.CycleError):
         threads.depth_and_root(nodes).collect()
+
+
+def test_counts_match_a_walk_with_one_row_per_comment(spark, monkeypatch):
+    rng = random.Random(5)
+    parents = {f"n{i}": f"n{rng.randrange(max(0, i - 4), i)}" if i % 40 else None for i in range(400)}
+    want = dict.fromkeys(parents, 0)
+    for node in parents:
+        while node := parents[node]:
+            want[node] += 1
+    sizes, checkpoint = [], threads._checkpoint
+
+    def counted(df):
+        df = checkpoint(df)
+        sizes.append(df.count())
+        return df
+
+    monkeypatch.setattr(threads, "_checkpoint", counted)
+    nodes = _nodes(spark, [(i, f"t1_{p}" if p else "t3_p") for i, p in parents.items()])
+    assert {r.id: r.num_replies for r in threads.reply_counts(nodes).collect()} == want
+    assert set(sizes) == {len(parents)}

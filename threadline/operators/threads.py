@@ -98,48 +98,30 @@ def depth_and_root(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
                     F.col("top").alias("root_id"), "complete"))
 
 
-def ancestor_pairs(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Every (descendant, ancestor) pair of the forest, built by doubling.
+def reply_counts(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Replies at every depth for each node: scope, id, post_id, num_replies.
 
-    ``pairs`` holds all pairs up to distance 2^k and ``jump`` each node's
-    2^k-th ancestor; joining ``jump`` to ``pairs`` adds the pairs at distance
-    2^k + 1 .. 2^(k+1). The total size is the sum of all depths.
+    Each node keeps one row: ``size`` counts itself and its descendants closer
+    than the distance of ``jump``, its farthest known ancestor. An iteration adds
+    to every node the sizes of the nodes that jump to it, then doubles the jumps.
+    The sums are partial (map-side) aggregations, so a node with very many
+    replies does not overload one task.
     """
     scope = list(scope)
-    edges = nodes.where(F.col("parent").isNotNull()).select(
-        *scope, F.col("id").alias("desc"), F.col("parent").alias("anc"))
-    pairs = _checkpoint(edges)
-    jump = pairs
+    state = _checkpoint(nodes.select(*scope, "id", F.col("parent").alias("jump"), F.lit(1).cast("long").alias("size")))
     # A chain has at most one edge per node, so the edge count bounds depth.
-    limit = _iteration_limit(pairs.count() + 1)
+    limit = _iteration_limit(state.where("jump is not null").count() + 1)
     it = 0
-    while not jump.isEmpty():
+    while not state.where("jump is not null").isEmpty():
         it += 1
         if it > limit:
             raise CycleError("reply links contain a cycle")
-        from_jump = jump.select(*scope, "desc", F.col("anc").alias("mid"))
-        further = from_jump.join(
-            pairs.select(*scope, F.col("desc").alias("mid"), "anc"), scope + ["mid"])
-        new_pairs = further.select(*scope, "desc", "anc")
-        next_jump = from_jump.join(
-            jump.select(*scope, F.col("desc").alias("mid"), F.col("anc").alias("anc")),
-            scope + ["mid"]).select(*scope, "desc", "anc")
-        pairs = _checkpoint(pairs.unionByName(new_pairs))
-        jump = _checkpoint(next_jump)
-    return pairs
-
-
-def reply_counts(nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Replies at every depth for each node: scope, id, post_id, num_replies.
-
-    Each (descendant, ancestor) pair adds one reply to the ancestor; the
-    count is a partial (map-side) aggregation, so an ancestor with very many
-    descendants does not overload one task.
-    """
-    scope = list(scope)
-    counts = ancestor_pairs(nodes, scope).groupBy(*scope, "anc").agg(
-        F.count("*").alias("num_replies")).withColumnRenamed("anc", "id")
-    return (nodes.select(*scope, "id", "post_id")
-            .join(counts, scope + ["id"], "left")
-            .select(*scope, "id", "post_id",
-                    F.coalesce(F.col("num_replies"), F.lit(0).cast("long")).alias("num_replies")))
+        jumping = state.where("jump is not null")
+        gained = jumping.groupBy(*scope, F.col("jump").alias("id")).agg(F.sum("size").alias("gained"))
+        grown = state.join(gained, scope + ["id"], "left").select(
+            *scope, "id", "jump", (F.col("size") + F.coalesce("gained", F.lit(0))).alias("size"))
+        further = jumping.select(*scope, F.col("id").alias("jump"), F.col("jump").alias("next"))
+        state = _checkpoint(grown.join(further, scope + ["jump"], "left").select(
+            *scope, "id", F.col("next").alias("jump"), "size"))
+    return (nodes.select(*scope, "id", "post_id").join(state, scope + ["id"])
+            .select(*scope, "id", "post_id", (F.col("size") - 1).alias("num_replies")))

@@ -109,23 +109,30 @@ class RunBatch:
 
     windows: DataFrame   # resolve_windows output for every community
     listed: DataFrame    # communities that have a listing at run_ts
-    posts: DataFrame     # kept raw post rows (one per post) with the window
+    posts: DataFrame     # kept raw post rows (one per post) with the window, checkpointed
     comments: DataFrame  # kept comments: latest version, num_replies, window
 
 
 def select_run(posts: DataFrame, comments: DataFrame, state: DataFrame, run_ts, k: int = 50,
                lookback_days: float = 2, zone: str = "UTC", refresh_days: float = 0) -> RunBatch:
-    """Select one run's posts and comments for every community."""
+    """Select one run's posts and comments for every community.
+
+    A comment is fetched after its post was created, and a kept post was created
+    after its window began, so older fetches are not read.
+    """
+    checkpoint_root(posts.sparkSession)
     run = F.lit(instant(run_ts))
     listing = listing_at(posts, run_ts)
     listed = listing.select("community").distinct()
     windows = resolve_windows(state, listed, run_ts, lookback_days, zone, refresh_days)
     top = top_listing(listing, k)
     kept = (top.join(windows.select("community", "window_start", "window_end"), "community")
-            .where(_within("created_utc")).drop("rank"))
+            .where(_within("created_utc")).drop("rank")).checkpoint()
+    earliest = kept.agg(F.unix_micros(F.min("window_start"))).first()[0]
+    fetched = comments.where((F.col("fetched_at") <= run)
+                             & (F.col("fetched_at") > F.timestamp_micros(F.lit(earliest).cast("long"))))
     kept_ids = kept.select(F.col("id").alias("post_id"), "window_start", "window_end")
-    tree = comments.where(F.col("fetched_at") <= run).join(kept_ids, "post_id")
-    latest = latest_by(tree, ["id"], "fetched_at")
+    latest = latest_by(fetched.join(kept_ids, "post_id"), ["id"], "fetched_at").checkpoint()
     counts = reply_counts(comment_nodes(latest)).select("id", "num_replies")
     kept_comments = latest.join(counts, "id").where(_within("created_utc"))
     return RunBatch(windows, listed, kept, kept_comments)
@@ -217,7 +224,7 @@ def collect_run(spark: SparkSession, posts: DataFrame, comments: DataFrame,
     state = store.read()
     batch = select_run(posts, comments, state, run_ts, k, lookback_days, zone, refresh_days)
     batch = RunBatch(batch.windows.checkpoint(), batch.listed.checkpoint(),
-                     batch.posts.checkpoint(), batch.comments.checkpoint())
+                     batch.posts, batch.comments.checkpoint())
     run_date = local_date(F.lit(instant(run_ts)), zone)
     lp = landed_posts(batch, run_date, edited_mode).checkpoint()
     lc = landed_comments(batch, run_date, edited_mode).checkpoint()
