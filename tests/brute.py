@@ -49,14 +49,21 @@ def run_once(listing: pd.DataFrame, comments: pd.DataFrame, run: pd.Timestamp, o
     return start, mark, kept.id.nunique(), cm.id.nunique()
 
 
-def incremental_state(folder: str, run: pd.Timestamp, k: int = 50, refresh_days: float = 0) -> dict:
-    """community -> (run, start, mark, posts, comments) after one run."""
+def incremental_state(folder: str, run: pd.Timestamp, k: int = 50, refresh_days: float = 0,
+                      after: dict | None = None) -> dict:
+    """community -> (run, start, mark, posts, comments) after one run.
+
+    ``after`` holds backfilled runs, whose last states replace the stored ones.
+    """
     posts, comments, state = read(folder, "post_dumps"), read(folder, "comment_dumps"), read(folder, "extract_state")
     p = posts[posts.fetched_at <= run]
     latest = p.groupby("community").fetched_at.max().reset_index()
     listing = p.merge(latest, on=["community", "fetched_at"])
     out = {}
     stored = {r.community: r._asdict() for r in state.itertuples(index=False)}
+    for (c, ts), (start, mark, n_p, n_c) in sorted((after or {}).items()):
+        stored[c] = {"pipeline_run_date": ts, "extraction_start_date": start, "extraction_end_date": mark,
+                     "total_posts": n_p, "total_comments": n_c}
     for c in set(stored) | set(listing.community):
         old = stored.get(c)
         lst = listing[listing.community == c]
@@ -69,11 +76,13 @@ def incremental_state(folder: str, run: pd.Timestamp, k: int = 50, refresh_days:
     return out
 
 
-def backfill_runs(folder: str, k: int = 50) -> dict:
+def backfill_runs(folder: str, k: int = 50, before: pd.Timestamp | None = None) -> dict:
     """(community, run_ts) -> (start, mark, posts, comments) for every replayed run."""
     posts, comments, state = read(folder, "post_dumps"), read(folder, "comment_dumps"), read(folder, "extract_state")
     stored = {r.community: r._asdict() for r in state.itertuples(index=False)}
     out = {}
+    if before is not None:
+        posts = posts[posts.fetched_at < before]
     for c, rows in posts.groupby("community"):
         old = stored.get(c)
         runs = sorted(rows.fetched_at.unique())

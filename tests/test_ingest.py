@@ -6,7 +6,9 @@ import pandas as pd
 import pytest
 
 import brute
-from threadline.plans import collection
+from threadline.plans import backfill, collection
+from threadline.sources import landing, tables
+from threadline.sources.state import RunStateStore
 
 UTC = dt.timezone.utc
 
@@ -58,8 +60,45 @@ def test_backfill_matches_run_by_run(spark, data_dir, scale):
     assert _log(collection.ingest_backfill(spark, folder)) == want
 
 
-def test_backfill_resumes_in_steps(spark, data_dir):
+def test_stopped_backfill_resumes_and_hands_its_state_over(spark, data_dir, tmp_path, monkeypatch):
     folder = f"{data_dir}/sf0.001"
-    whole = _log(collection.ingest_backfill(spark, folder))
-    stepped = _log(collection.ingest_backfill(spark, folder, runs_per_step=40))
-    assert stepped == whole
+    posts, comments = tables.read_post_dumps(spark, folder), tables.read_comment_dumps(spark, folder)
+
+    def run(name):
+        store = RunStateStore(spark, f"{tmp_path}/{name}/state")
+        if not store.exists():
+            store.initialise(tables.read_extract_state(spark, folder))
+        log = backfill.RunLog(spark, f"{tmp_path}/{name}/log")
+        backfill.backfill(spark, posts, comments, store, log, f"{tmp_path}/{name}/landing", runs_per_step=40)
+        return log, store
+
+    def landed(name):
+        return [landing.read_landing(spark, f"{tmp_path}/{name}/landing", kind) for kind in ("post", "comment")]
+
+    log, store = run("whole")
+    append, steps = backfill.RunLog.append, []
+
+    def stopping(self, rows):
+        steps.append(1)
+        if len(steps) == 2:
+            raise InterruptedError
+        append(self, rows)
+
+    monkeypatch.setattr(backfill.RunLog, "append", stopping)
+    with pytest.raises(InterruptedError):
+        run("stopped")
+    resumed_log, resumed_store = run("stopped")
+    assert _log(resumed_log.read()) == _log(log.read())
+    assert _spark_state(resumed_store.read()) == _spark_state(store.read())
+    last = {c: (t, *v) for (c, t), v in sorted(_log(log.read()).items())}
+    assert last.items() <= _spark_state(store.read()).items()
+    for got, want in zip(landed("stopped"), landed("whole")):
+        assert got.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_run_continues_from_the_backfill(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    runs = brute.backfill_runs(folder, before=pd.Timestamp(collection.CUTOFF))
+    want = brute.incremental_state(folder, pd.Timestamp(collection.HANDOVER_RUN), after=runs)
+    assert _spark_state(collection.backfill_handover(spark, folder)) == _brute_state(want)

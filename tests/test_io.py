@@ -5,6 +5,7 @@ import contextlib
 import datetime as dt
 import io
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from threadline.plans import collection, staging
 from threadline.plans.ingest import land_exports, landed_partition_counts
 from threadline.plans.transform import StagingArea, daily_transform
 from threadline.functions.sentiment import Lexicon
-from threadline.sources import files, landing, tables
+from threadline.sources import dated, files, landing, tables
 from threadline.sources.versioned import VersionedTable
 
 
@@ -149,3 +150,19 @@ def test_rerun_replaces_its_whole_run_date(spark, tmp_path):
 def test_missing_table_counts_as_empty(spark, data_dir):
     found = staging.check_not_empty(spark, f"{data_dir}/sf0.001", ("post_dumps", "absent"))
     assert {r.name: r.passed for r in found.collect()} == {"post_dumps": True, "absent": False}
+
+
+def test_dated_archive_takes_community_and_date_from_paths(spark, tmp_path):
+    archive, target = str(tmp_path / "archive"), str(tmp_path / "landing")
+    post = dict.fromkeys(schemas.POST_FIELDS) | {"id": "0012", "author": "None", "created_utc": 1.25}
+    for community in ("tea+milk %41", "plain"):
+        folder = tmp_path / "archive" / community / "post" / "2024" / "3" / "5"
+        folder.mkdir(parents=True)
+        rows = spark.createDataFrame([tuple(post.values())], schemas.LANDED_POSTS)
+        pq.write_table(rows.toArrow(), folder / "post.parquet")
+    for _ in range(2):
+        dated.import_dated(spark, archive, target)
+    got = landing.read_landing(spark, target, "post").collect()
+    assert sorted((r.community, str(r.run_date), r.id, r.author, r.created_utc) for r in got) == [
+        ("plain", "2024-03-05", "0012", "None", 1.25), ("tea+milk %41", "2024-03-05", "0012", "None", 1.25)]
+    assert landing.read_landing(spark, target, "comment").isEmpty()

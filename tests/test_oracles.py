@@ -59,6 +59,9 @@ CASES = [
     (reporting.metric_by_dimension, reporting.METRIC_BY_DIMENSION_SQL),
     (reporting.community_daily_sentiment, reporting.COMMUNITY_DAILY_SENTIMENT_SQL),
     (reporting.thread_summary, reporting.THREAD_SUMMARY_SQL),
+    (reporting.author_activity_streaks, reporting.AUTHOR_ACTIVITY_STREAKS_SQL),
+    (reporting.term_sentiment, reporting.TERM_SENTIMENT_SQL),
+    (reporting.author_reply_network, reporting.AUTHOR_REPLY_NETWORK_SQL),
     (reporting.first_rows, reporting.FIRST_ROWS_SQL),
     (reporting.lookup_comment, reporting.LOOKUP_COMMENT_SQL),
     (passengers.select_numeric, passengers.SELECT_NUMERIC_SQL),

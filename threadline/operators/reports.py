@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from typing import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadline import schemas
 from threadline.functions.times import epoch_to_timestamp, utc_date, utc_date_of_epoch
-from threadline.operators.versions import latest_comments
+from threadline.operators.versions import latest_comments, latest_posts
 
 POST_COLUMNS = schemas.POST_SIDE_COLUMNS[1:] + ["community"]
 
@@ -209,3 +209,50 @@ def first_rows(history: DataFrame, n: int = 3) -> DataFrame:
 def lookup_comment(history: DataFrame, comment_id: str) -> DataFrame:
     """Rows of one comment id, compared exactly; NULL never matches."""
     return history.where(F.col("comment_id") == F.lit(comment_id))
+
+
+def author_activity_streaks(history: DataFrame) -> DataFrame:
+    """Each author's active UTC days and longest run of consecutive ones (the earliest of equals)."""
+    posts = history_post_rows(history, columns=["post_author", "post_created_utc"]).select(
+        F.col("post_author").alias("author"), utc_date("post_created_utc").alias("day"))
+    comments = history_comment_rows(history).select(
+        F.col("comment_author").alias("author"), utc_date("comment_created_utc").alias("day"))
+    days = posts.unionByName(comments).where("author <> 'None' and day is not null").distinct()
+    # Consecutive days share the date that their rank leads back to.
+    rank = F.row_number().over(Window.partitionBy("author").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", rank)).groupBy("author", "run").agg(
+        F.count("*").alias("length"), F.min("day").alias("first"), F.max("day").alias("last"))
+    longest = F.max_by(F.struct("length", "first", "last"), F.struct("length", -F.unix_date("first")))
+    return runs.groupBy("author").agg(F.sum("length").alias("active_days"), longest.alias("v")).select(
+        "author", "active_days", F.col("v.length").alias("longest_streak"),
+        F.col("v.first").alias("streak_start"), F.col("v.last").alias("streak_end"))
+
+
+def term_sentiment(history: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Posts and comments that name each term (a lower-case word) per week, with their sentiment."""
+    posts = history_post_rows(history, columns=["title", "selftext", "post_created_utc", "post_sentiment_score",
+                                                "post_sentiment_label"])
+    items = posts.select(F.concat_ws(" ", "title", "selftext").alias("text"), F.col("post_created_utc").alias("at"),
+                         F.col("post_sentiment_score").alias("score"), F.col("post_sentiment_label").alias("label"))
+    items = items.unionByName(history_comment_rows(history).select(
+        F.col("comment_body").alias("text"), F.col("comment_created_utc").alias("at"),
+        F.col("comment_sentiment_score").alias("score"), F.col("comment_sentiment_label").alias("label")))
+    words = F.transform(F.regexp_extract_all("text", F.lit(r"(\p{L}+)")), F.lower)
+    named = items.where("at is not null").select(
+        F.explode(F.array_intersect(words, F.array(*map(F.lit, terms)))).alias("term"),
+        F.date_sub(F.next_day(utc_date("at"), "Mon"), 7).alias("week"), "score", "label")
+    return named.groupBy("term", "week").agg(
+        F.count("*").alias("items"), F.count_if(F.col("label") == "positive").alias("positive"),
+        F.count_if(F.col("label") == "negative").alias("negative"),
+        F.avg(F.col("score").cast("double")).alias("avg_sentiment"))
+
+
+def author_reply_network(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Direct replies between each pair of authors, from the latest versions."""
+    comments = latest_comments(comments, ["parent_id", "author", "created_utc"]).where("author is not null")
+    answered = comments.select(F.concat(F.lit("t1_"), "id").alias("parent_id"), F.col("author").alias("answered_author"))
+    answered = answered.unionByName(latest_posts(posts, ["author"]).where("author is not null").select(
+        F.concat(F.lit("t3_"), "id").alias("parent_id"), F.col("author").alias("answered_author")))
+    return comments.join(answered, "parent_id").groupBy("author", "answered_author").agg(
+        F.count("*").alias("replies"), epoch_to_timestamp(F.min("created_utc")).alias("first_reply_at"),
+        epoch_to_timestamp(F.max("created_utc")).alias("last_reply_at"))

@@ -16,10 +16,11 @@ mark), and a run's outcome depends only on the creation times of the top
    scope), the in-window comments, their totals, and the landing.
 
 Progress is recorded in a versioned run log. Runs are processed in steps of
-at most ``runs_per_step`` per community; each step lands its runs and then
-publishes the log, so a restart resumes at the first run not in the log and
-a resumed backfill ends with the same landing and state as an uninterrupted
-one (landing a run date again replaces it).
+at most ``runs_per_step`` per community; each step lands its runs, publishes the
+log and then moves the stored run state on, from which daily runs continue. A
+restart resumes at the first run not in the log, and a resumed backfill ends with
+the same landing and state as an uninterrupted one (landing a run date again
+replaces it).
 """
 
 from __future__ import annotations
@@ -36,8 +37,12 @@ from threadline.operators.threads import comment_nodes, reply_counts
 from threadline.operators.versions import latest_by
 from threadline.session import checkpoint_root
 from threadline.sources import landing
+from threadline.sources.state import RunStateStore
 from threadline.sources.versioned import VersionedTable
 
+#: Runs of a community that are landed and recorded together.
+RUNS_PER_STEP = 30
+
 RUN_LOG = T.StructType([
     T.StructField("community", T.StringType(), True), T.StructField("run_ts", T.TimestampType(), True),
     T.StructField("extraction_start_date", T.TimestampType(), True),
@@ -107,48 +112,42 @@ def _micros(col) -> F.Column:
     return F.unix_micros(col)
 
 
-def backfill(spark: SparkSession, posts: DataFrame, comments: DataFrame, state: DataFrame,
+def backfill(spark: SparkSession, posts: DataFrame, comments: DataFrame, store: RunStateStore,
              log: RunLog, landing_root: str, k: int = 50, lookback_days: float = 2,
-             zone: str = "UTC", runs_per_step: int | None = None,
+             zone: str = "UTC", runs_per_step: int = RUNS_PER_STEP,
              edited_mode: str = "edit_time") -> DataFrame:
     """Replay collection runs until every fetch is recorded; returns the log."""
     checkpoint_root(spark)
     while True:
-        done = _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zone,
-                     runs_per_step, edited_mode)
-        if done:
+        # A stop may have left the store behind the log.
+        store.replace(_latest_states(store.read(), log.read()))
+        if not _step(spark, posts, comments, store.read(), log, landing_root, k, lookback_days, zone,
+                     runs_per_step, edited_mode):
             return log.read()
 
 
-def _starting_state(state: DataFrame, log: DataFrame, zone: str) -> DataFrame:
-    """Per community: the last logged run, else the stored state row."""
-    last = (log.groupBy("community").agg(F.max_by(F.struct(
-        "run_ts", "extraction_start_date", "extraction_end_date"), "run_ts").alias("v"))
-        .select("community", F.col("v.run_ts").alias("s_run"),
-                F.col("v.extraction_start_date").alias("s_start"),
-                F.col("v.extraction_end_date").alias("s_mark")))
-    stored = state.select("community", F.col("pipeline_run_date").alias("s_run"),
-                          F.col("extraction_start_date").alias("s_start"),
-                          F.col("extraction_end_date").alias("s_mark"))
-    merged = last.unionByName(stored.join(last.select("community"), "community", "left_anti"))
-    return merged.select("community", "s_run", "s_start", "s_mark",
-                         F.datediff(local_date(F.col("s_run"), zone), F.lit("1970-01-01")).alias("s_day"))
+def _latest_states(stored: DataFrame, log: DataFrame) -> DataFrame:
+    """Per community the state after its latest run, stored or logged."""
+    rows = stored.unionByName(log.withColumnRenamed("run_ts", "pipeline_run_date"))
+    latest = F.max_by(F.struct(*rows.columns), F.struct("pipeline_run_date"))
+    return rows.groupBy("community").agg(latest.alias("v")).select("v.*")
 
 
 def _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zone,
           runs_per_step, edited_mode) -> bool:
-    start_state = _starting_state(state, log.read(), zone).checkpoint()
+    start_state = state.select(
+        "community", F.col("pipeline_run_date").alias("s_run"), F.col("extraction_start_date").alias("s_start"),
+        F.col("extraction_end_date").alias("s_mark"),
+        F.datediff(local_date(F.col("pipeline_run_date"), zone), F.lit("1970-01-01")).alias("s_day")).checkpoint()
     fetches = posts.select("community", "fetched_at").distinct()
     runs = (fetches.join(start_state.select("community", "s_run"), "community", "left")
             .where(F.col("s_run").isNull() | (F.col("fetched_at") > F.col("s_run")))
             .select("community", F.col("fetched_at").alias("run_ts")))
     w = Window.partitionBy("community").orderBy("run_ts")
     runs = runs.withColumn("seq", F.row_number().over(w).cast("long"))
-    if runs_per_step:
-        runs = runs.where(F.col("seq") <= runs_per_step)
-    runs = runs.checkpoint()
+    runs = runs.where(F.col("seq") <= runs_per_step).checkpoint()
     if runs.isEmpty():
-        return True
+        return False
 
     run_info = runs.select(
         "community", "seq", "run_ts", _micros(F.col("run_ts")).alias("run_us"),
@@ -208,4 +207,4 @@ def _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zo
                         "extraction_end_date", "total_posts",
                         F.coalesce("n", F.lit(0).cast("long")).alias("total_comments")))
     log.append(log_rows)
-    return runs_per_step is None
+    return True

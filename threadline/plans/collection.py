@@ -13,13 +13,16 @@ from threadline.functions.times import epoch_to_timestamp_exact, utc_date
 from threadline.operators import listing, threads, versions
 from threadline.operators.enrich import normalize_comments, normalize_posts
 from threadline.plans import ingest
+from threadline.plans.backfill import RUNS_PER_STEP, RunLog, backfill
 from threadline.session import work_path
-from threadline.sources import landing, tables
+from threadline.sources import dated, landing, tables
 from threadline.sources.state import RunStateStore
 
 WINDOW_START = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 WINDOW_END = dt.datetime(2024, 2, 8, tzinfo=dt.timezone.utc)
 RUN_TS = dt.datetime(2024, 3, 20, 6, 30, tzinfo=dt.timezone.utc)
+CUTOFF = dt.datetime(2024, 3, 30, tzinfo=dt.timezone.utc)
+HANDOVER_RUN = dt.datetime(2024, 3, 30, 12, tzinfo=dt.timezone.utc)
 DAY = dt.date(2024, 2, 15)
 COMMUNITY = "kettle_lore"
 
@@ -158,15 +161,37 @@ def refresh_window_ingest(spark: SparkSession, root: str, run_ts=RUN_TS, k: int
 
 
 def ingest_backfill(spark: SparkSession, root: str, k: int = 50, lookback_days: float = 2,
-                    zone: str = "UTC", runs_per_step: int | None = None) -> DataFrame:
+                    zone: str = "UTC", runs_per_step: int = RUNS_PER_STEP) -> DataFrame:
     """Replay the collection run over every later fetch; one row per run."""
-    from threadline.plans.backfill import RunLog, backfill
     log = RunLog(spark, work_path(spark, "run-log"))
     return backfill(spark, tables.read_post_dumps(spark, root), tables.read_comment_dumps(spark, root),
-                    tables.read_extract_state(spark, root), log, work_path(spark, "landing"), k,
+                    _store_from_table(spark, root), log, work_path(spark, "landing"), k,
                     lookback_days, zone, runs_per_step)
 
 
+def backfill_handover(spark: SparkSession, root: str, cutoff=CUTOFF, run_ts=HANDOVER_RUN, k: int = 50,
+                      lookback_days: float = 2, zone: str = "UTC") -> DataFrame:
+    """Backfill the fetches before ``cutoff``, then let a daily run continue from
+    the state that the backfill stored; returns the state after that run."""
+    posts, comments = tables.read_post_dumps(spark, root), tables.read_comment_dumps(spark, root)
+    store, target = _store_from_table(spark, root), work_path(spark, "landing")
+    backfill(spark, posts.where(F.col("fetched_at") < F.lit(cutoff)), comments, store,
+             RunLog(spark, work_path(spark, "run-log")), target, k, lookback_days, zone)
+    return ingest.incremental_ingest(spark, posts, comments, store, target, run_ts, k, lookback_days, zone)
+
+
+def import_dated_landing(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Take over an archive of dated files; one row per landed record."""
+    target = work_path(spark, "landing")
+    dated.import_dated(spark, archive_root, target)
+    shared = ["author", "created_utc", "score", "edited"]
+    posts = landing.read_landing(spark, target, "post").select(
+        F.lit("post").alias("kind"), "community", "run_date", "id", F.col("id").alias("post_id"), *shared,
+        F.lit(None).cast("long").alias("num_replies"))
+    return posts.unionByName(landing.read_landing(spark, target, "comment").select(
+        F.lit("comment").alias("kind"), "community", "run_date", "id", "post_id", *shared, "num_replies"))
+
+
 def land_raw_exports(spark: SparkSession, root: str) -> DataFrame:
     """Land every export row by community and fetch date; rows per partition."""
     target = work_path(spark, "landing")

@@ -238,21 +238,25 @@ def collect_run(spark: SparkSession, posts: DataFrame, comments: DataFrame,
     return CollectedRun(store.read(), lp, lc)
 
 
-def land_exports(spark: SparkSession, posts: DataFrame, comments: DataFrame, landing_root: str,
-                 edited_mode: str = "edit_time") -> None:
-    """Land raw exports as they are: run date = UTC date of the fetch, exact
-    repeats once, normalised fields, and reply counts over all comments of
-    the same run date. Only the partitions present are replaced."""
+def normalized_exports(posts: DataFrame, comments: DataFrame,
+                       edited_mode: str = "edit_time") -> tuple[DataFrame, DataFrame]:
+    """Raw exports with landed fields, community and run date (the UTC date of the
+    fetch): exact repeats once, reply counts over all comments of the same run date."""
     p = distinct_fetches(posts).withColumn("run_date", utc_date("fetched_at"))
-    landing.write_landing(normalize_posts(p, edited_mode, keep=["community", "run_date"]),
-                          landing_root, "post")
     c = distinct_fetches(comments).withColumn("run_date", utc_date("fetched_at"))
     latest = latest_by(c, ["run_date", "id"], "fetched_at", ["post_id", "parent_id"])
     counts = reply_counts(comment_nodes(latest, ["run_date"]), ["run_date"]).select(
         "run_date", "id", "num_replies")
     rows = c.join(counts, ["run_date", "id"], "left")
-    landing.write_landing(normalize_comments(rows, "num_replies", edited_mode,
-                                             keep=["community", "run_date"]), landing_root, "comment")
+    keep = ["community", "run_date"]
+    return normalize_posts(p, edited_mode, keep), normalize_comments(rows, "num_replies", edited_mode, keep)
+
+
+def land_exports(spark: SparkSession, posts: DataFrame, comments: DataFrame, landing_root: str,
+                 edited_mode: str = "edit_time") -> None:
+    """Land raw exports as they are. Only the partitions present are replaced."""
+    for kind, rows in zip(("post", "comment"), normalized_exports(posts, comments, edited_mode)):
+        landing.write_landing(rows, landing_root, kind)
 
 
 def landed_partition_counts(spark: SparkSession, landing_root: str) -> DataFrame:

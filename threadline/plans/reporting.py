@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from threadline.operators import reports
 from threadline.sources import tables
 
+TERMS = ("spark", "parquet", "cron", "schema", "cluster", "bucket")
+
 
 def history_post_rows(spark: SparkSession, root: str) -> DataFrame:
     return reports.history_post_rows(tables.read_history(spark, root))
@@ -48,6 +50,18 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_score_quantiles(tables.read_comment_dumps(spark, root))
 
 
+def author_activity_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return reports.author_activity_streaks(tables.read_history(spark, root))
+
+
+def term_sentiment(spark: SparkSession, root: str, terms=TERMS) -> DataFrame:
+    return reports.term_sentiment(tables.read_history(spark, root), terms)
+
+
+def author_reply_network(spark: SparkSession, root: str) -> DataFrame:
+    return reports.author_reply_network(tables.read_post_dumps(spark, root), tables.read_comment_dumps(spark, root))
+
+
 def first_rows(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return reports.first_rows(tables.read_history(spark, root), n).select("post_id", "comment_id", "score")
 
@@ -147,6 +161,46 @@ SELECT post_id, count(*) AS comments, count(*) FILTER (WHERE starts_with(parent_
 FROM ({_LATEST_COMMENTS_SQL}) GROUP BY 1
 """
 
+AUTHOR_ACTIVITY_STREAKS_SQL = f"""
+WITH days AS (
+  SELECT post_author AS author, CAST(post_created_utc AT TIME ZONE 'UTC' AS DATE) AS day FROM ({_POST_ROWS_SQL})
+  UNION
+  SELECT comment_author, CAST(comment_created_utc AT TIME ZONE 'UTC' AS DATE)
+  FROM thread_history WHERE comment_id IS NOT NULL),
+runs AS (SELECT author, count(*) AS length, min(day) AS first, max(day) AS last FROM (
+    SELECT *, day - CAST(row_number() OVER (PARTITION BY author ORDER BY day) AS INTEGER) AS run
+    FROM days WHERE author <> 'None' AND day IS NOT NULL) GROUP BY author, run)
+SELECT author, CAST(sum(length) OVER (PARTITION BY author) AS BIGINT) AS active_days, length AS longest_streak,
+       first AS streak_start, last AS streak_end
+FROM runs QUALIFY row_number() OVER (PARTITION BY author ORDER BY length DESC, first) = 1
+"""
+
+TERM_SENTIMENT_SQL = f"""
+WITH items AS (
+  SELECT concat_ws(' ', title, selftext) AS text, post_created_utc AS created, post_sentiment_score AS score,
+         post_sentiment_label AS label FROM ({_POST_ROWS_SQL})
+  UNION ALL
+  SELECT comment_body, comment_created_utc, comment_sentiment_score, comment_sentiment_label
+  FROM thread_history WHERE comment_id IS NOT NULL)
+SELECT term, CAST(date_trunc('week', created AT TIME ZONE 'UTC') AS DATE) AS week, count(*) AS items,
+       count(*) FILTER (WHERE label = 'positive') AS positive,
+       count(*) FILTER (WHERE label = 'negative') AS negative, avg(CAST(score AS DOUBLE)) AS avg_sentiment
+FROM items JOIN (SELECT unnest({list(TERMS)}) AS term) ON regexp_matches(lower(text), '(^|[^\\pL])' || term || '($|[^\\pL])')
+WHERE created IS NOT NULL GROUP BY 1, 2
+"""
+
+AUTHOR_REPLY_NETWORK_SQL = f"""
+WITH c AS ({_LATEST_COMMENTS_SQL}),
+answered AS (
+  SELECT 't1_' || id AS name, author FROM c
+  UNION ALL
+  SELECT 't3_' || id, author FROM (
+    SELECT * FROM post_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1))
+SELECT c.author, a.author AS answered_author, count(*) AS replies,
+       to_timestamp(floor(min(created_utc))) AS first_reply_at, to_timestamp(floor(max(created_utc))) AS last_reply_at
+FROM c JOIN answered a ON a.name = c.parent_id WHERE c.author IS NOT NULL AND a.author IS NOT NULL GROUP BY 1, 2
+"""
+
 FIRST_ROWS_SQL = """
 SELECT post_id, comment_id, score FROM thread_history
 ORDER BY post_id ASC NULLS FIRST, comment_id ASC NULLS FIRST LIMIT 3

@@ -19,7 +19,7 @@ PARTITION_COLUMNS = ["community", "run_date"]
 KIND_SCHEMAS = {"post": schemas.LANDED_POSTS, "comment": schemas.LANDED_COMMENTS}
 
 
-def _with_partitions(schema: T.StructType) -> T.StructType:
+def with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField("community", T.StringType(), True),
                                          T.StructField("run_date", T.DateType(), True)])
 
@@ -49,7 +49,7 @@ def read_landing(spark: SparkSession, root: str, kind: str,
 
     ``schema`` gives the data columns (default: the kind's landed fields).
     """
-    return _table(spark, root, kind).read(_with_partitions(schema or KIND_SCHEMAS[kind]))
+    return _table(spark, root, kind).read(with_partitions(schema or KIND_SCHEMAS[kind]))
 
 
 def scan_daily(spark: SparkSession, root: str, kind: str, run_date, community: str | None = None,
