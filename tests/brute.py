@@ -21,8 +21,11 @@ def from_epoch_exact(x: float) -> pd.Timestamp:
 
 
 def run_once(listing: pd.DataFrame, comments: pd.DataFrame, run: pd.Timestamp, old: dict | None,
-             k: int = 50, lookback_days: float = 2, refresh_days: float = 0):
-    """One community's run: returns (start, mark, total_posts, total_comments)."""
+             k: int = 50, lookback_days: float = 2, refresh_days: float = 0, items: set | None = None):
+    """One community's run: returns (start, mark, total_posts, total_comments).
+
+    The kept (kind, id) pairs are added to ``items``.
+    """
     if old is None:
         start = run - lookback_days * DAY
     elif old["pipeline_run_date"].date() == run.date():
@@ -39,6 +42,8 @@ def run_once(listing: pd.DataFrame, comments: pd.DataFrame, run: pd.Timestamp, o
     cm = comments[comments.post_id.isin(set(kept.id)) & (comments.fetched_at <= run)]
     cm = cm.sort_values("fetched_at").drop_duplicates("id", keep="last")
     cm = cm[(cm.created_utc > lo) & (cm.created_utc < hi)]
+    if items is not None:
+        items |= {("post", i) for i in kept.id} | {("comment", i) for i in cm.id}
     old_mark = None if old is None else old["extraction_end_date"]
     if len(kept):
         mark = from_epoch_exact(kept.created_utc.max())
@@ -76,7 +81,7 @@ def incremental_state(folder: str, run: pd.Timestamp, k: int = 50, refresh_days:
     return out
 
 
-def backfill_runs(folder: str, k: int = 50, before: pd.Timestamp | None = None) -> dict:
+def backfill_runs(folder: str, k: int = 50, before: pd.Timestamp | None = None, items: set | None = None) -> dict:
     """(community, run_ts) -> (start, mark, posts, comments) for every replayed run."""
     posts, comments, state = read(folder, "post_dumps"), read(folder, "comment_dumps"), read(folder, "extract_state")
     stored = {r.community: r._asdict() for r in state.itertuples(index=False)}
@@ -91,7 +96,7 @@ def backfill_runs(folder: str, k: int = 50, before: pd.Timestamp | None = None)
         for run in runs:
             run = pd.Timestamp(run)
             lst = rows[rows.fetched_at == run]
-            start, mark, n_p, n_c = run_once(lst, comments, run, old, k)
+            start, mark, n_p, n_c = run_once(lst, comments, run, old, k, items=items)
             out[(c, run)] = (start, mark, n_p, n_c)
             old = {"pipeline_run_date": run, "extraction_start_date": start, "extraction_end_date": mark}
     return out

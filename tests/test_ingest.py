@@ -102,3 +102,20 @@ def test_daily_run_continues_from_the_backfill(spark, data_dir, scale):
     runs = brute.backfill_runs(folder, before=pd.Timestamp(collection.CUTOFF))
     want = brute.incremental_state(folder, pd.Timestamp(collection.HANDOVER_RUN), after=runs)
     assert _spark_state(collection.backfill_handover(spark, folder)) == _brute_state(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_coverage_counts_kept_and_missed_items(spark, data_dir, scale):
+    folder, items, want = f"{data_dir}/{scale}", set(), {}
+    brute.backfill_runs(folder, items=items)
+    marks = brute.read(folder, "extract_state").set_index("community").extraction_end_date
+    for kind in ("post", "comment"):
+        rows = brute.read(folder, f"{kind}_dumps").sort_values("fetched_at").drop_duplicates("id", keep="last")
+        for r in rows.itertuples():
+            if r.community not in marks or r.created_utc > brute.epoch(marks[r.community]):
+                counts = want.setdefault((kind, r.community, pd.Timestamp(r.created_utc // 1, unit="s").date()), [0, 0, 0])
+                counts[0] += 1
+                counts[1 if (kind, r.id) in items else 2] += 1
+    got = {(r.kind, r.community, r.day): [r.exported, r.collected, r.missed]
+           for r in collection.collection_coverage(spark, folder).collect()}
+    assert got == want and sum(c for _, c, _ in want.values()) and sum(m for *_, m in want.values())

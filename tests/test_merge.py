@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from threadline import schemas
 from threadline.operators import merge
-from threadline.plans import staging
+from threadline.functions.sentiment import Lexicon, python_rule_scorer
+from threadline.operators.quality import ChecksumError
+from threadline.operators.versions import latest_by
+from threadline.plans import ingest, staging, transform
 from threadline.plans.transform import HistoryStore, consolidate_batches
 from threadline.sources import tables
 from threadline.streaming.jobs import stream_consolidate
@@ -177,3 +180,64 @@ def test_failed_write_leaves_the_history_readable(spark, tmp_path):
     with pytest.raises(Exception):
         store.publish(broken)
     assert _keyed(store.read()) == [("p1", "c1", 1)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_change_feed_lists_what_each_run_date_changes(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    names = schemas.HISTORY.names
+    table = {(r.post_id, r.comment_id): tuple(r[c] for c in names) for r in tables.read_history(spark, folder).collect()}
+    want, batches = {}, {}
+    for r in tables.read_staged(spark, folder).collect():
+        batches.setdefault(r.run_date, []).append(r)
+    for day, rows in sorted(batches.items()):
+        posts = {post for post, _ in table}
+        for r in rows:
+            key, new = (r.post_id, r.comment_id), tuple(r[c] for c in names)
+            if r.comment_id is None and r.post_id in posts:
+                continue
+            old = table.get(key)
+            if new != old:
+                changed = old and ",".join(c for c, a, b in zip(names, old, new) if a != b)
+                want[(day, *key)] = (changed, old and old[names.index("score")], new)
+            table[key] = new
+    feed = staging.history_change_feed(spark, folder).collect()
+    assert {(r.run_date, r.post_id, r.comment_id): (r.changed_columns, r.old_score, tuple(r[c] for c in names)) for r in feed} == want
+    assert len(feed) == len(want) and all((r.change == "insert") == (r.changed_columns is None) for r in feed)
+
+
+def test_rebuilt_history_equals_merging_each_run_date(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/odd"
+    days = [dt.date(2024, 3, d) for d in (13, 14, 15)]
+    exports = [df.where(F.to_date("fetched_at").isin(days)) for df in (tables.read_post_dumps(spark, folder), tables.read_comment_dumps(spark, folder))]
+    lexicon = Lexicon.from_table(tables.read_lexicon(spark, folder))
+    store, merged = (HistoryStore(spark, str(tmp_path / name), initial=tables.read_history(spark, folder).limit(n))
+                     for name, n in (("rebuilt", 5), ("merged", 0)))
+    got = transform.rebuild_history(store, *exports, lexicon)
+    for day in days:
+        posts, comments = (latest_by(ingest.fetched_on(df, day), ["id"], "fetched_at") for df in exports)
+        posts, comments = ingest.normalized_exports(posts, comments)
+        consolidate_batches(merged, transform.build_staging(posts.drop("run_date"), comments.drop("community", "run_date"), lexicon, day))
+    want = merged.read()
+    assert got.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    runs, expected = store.read_runs(), merged.read_runs().select(*store.read_runs().columns)
+    assert runs.exceptAll(expected).isEmpty()
+    with pytest.raises(ChecksumError, match="run_date=2024-03-13"):
+        transform.rebuild_history(store, exports[0].where(F.to_date("fetched_at") != days[0]), exports[1], lexicon)
+    assert store.read().exceptAll(got).isEmpty()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rescored_history(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    score = python_rule_scorer(Lexicon.from_table(tables.read_lexicon(spark, folder)))
+    texts = {(r.post_id, r.comment_id): (r.selftext, r.comment_body) for r in tables.read_history(spark, folder).collect()}
+    rows = staging.rescore_history(spark, folder).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        selftext, body = texts[r.post_id, r.comment_id]
+        for text, value, label in ((selftext, r.post_sentiment_score, r.post_sentiment_label),
+                                   (body, r.comment_sentiment_score, r.comment_sentiment_label or "neutral")):
+            assert value is None if text is None else value == pytest.approx(score(text), abs=1e-6)
+            assert label == ("positive" if (value or 0) > 0 else "negative" if (value or 0) < 0 else "neutral")
+        assert (r.comment_id is None) == (r.comment_sentiment_label is None)

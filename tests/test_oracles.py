@@ -5,6 +5,7 @@ import pytest
 
 from helpers import assert_same_rows, duck
 from threadline.plans import collection, fields, passengers, reporting, staging
+from threadline.streaming import jobs as streams
 
 CASES = [
     (collection.ingest_posts, collection.INGEST_POSTS_SQL),
@@ -69,6 +70,7 @@ CASES = [
     (passengers.impute_median, passengers.IMPUTE_MEDIAN_SQL),
     (passengers.write_csv, passengers.WRITE_CSV_SQL),
     (passengers.parquet_round_trip, passengers.PARQUET_ROUND_TRIP_SQL),
+    (streams.daily_activity_from_files, streams.STREAM_DAILY_ACTIVITY_SQL),
 ]
 
 
@@ -87,6 +89,9 @@ FIELD_CASES = [
     (staging.project_wide, collection.PROJECT_WIDE_FIELDS_SQL,
      ["post_id", "comment_id", "post_author", "post_created_utc", "edited", "comment_author",
       "comment_created_utc", "comment_num_replies", "permalink"]),
+    (staging.rebuild_history, staging.REBUILD_HISTORY_FIELDS_SQL,
+     ["post_id", "score", "title", "post_author", "comment_id", "comment_score", "comment_body",
+      "comment_created_utc", "community"]),
 ]
 
 

@@ -97,3 +97,16 @@ def test_daily_run_stages_what_it_collected(spark, data_dir):
         if r.pipeline_run_date == dt.datetime(2024, 3, 20, 6, 30):
             assert per_community.get(c, 0) == r.total_posts
     assert staged.groupBy("post_id", "comment_id").count().where("count > 1").count() == 0
+
+
+def test_daily_activity_counts_once_in_any_order(spark, data_dir, tmp_path):
+    folder = f"{data_dir}/odd"
+    staged = tables.read_staged(spark, folder)
+    incoming, state, cp = (str(tmp_path / n) for n in ("in", "state", "cp"))
+    late = F.col("run_date") > F.lit(dt.date(2024, 3, 12))
+    half = F.pmod(F.xxhash64("post_id", "comment_id"), F.lit(2)) == 0
+    for i, part in enumerate((late & half, ~late, late, ~late & half)):
+        staged.where(part).write.parquet(f"{incoming}/part={i}")
+        got = streams.stream_daily_activity(spark, incoming, state, cp)
+    want = streams.daily_activity_from_files(spark, folder)
+    assert got.count() and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -66,7 +66,7 @@ def post_side(posts: DataFrame, lexicon: Lexicon, keep: Sequence[str] = ()) -> D
         "post_sentiment_label", *keep)
 
 
-def comment_side(comments: DataFrame, lexicon: Lexicon) -> DataFrame:
+def comment_side(comments: DataFrame, lexicon: Lexicon, keep: Sequence[str] = ()) -> DataFrame:
     """Normalised comments shaped as the 12 comment columns plus post_id."""
     scored = with_sentiment(comments, "body", "comment_sentiment_score", lexicon,
                             "comment_sentiment_label")
@@ -77,12 +77,12 @@ def comment_side(comments: DataFrame, lexicon: Lexicon) -> DataFrame:
         F.col("score").alias("comment_score"), F.col("edited").alias("comment_edited"),
         F.col("stickied").alias("comment_stickied"), F.col("parent_id").alias("comment_parent_id"),
         F.col("num_replies").alias("comment_num_replies"), "permalink",
-        "comment_sentiment_score", "comment_sentiment_label")
+        "comment_sentiment_score", "comment_sentiment_label", *keep)
 
 
 def left_join_posts_comments(posts: DataFrame, comments: DataFrame,
-                             key: str = "post_id") -> DataFrame:
-    """Posts left-joined to comments on ``key``, written as an inner join plus
+                             key: Sequence[str] = ("post_id",)) -> DataFrame:
+    """Posts left-joined to comments on the columns ``key``, written as an inner join plus
     one placeholder row for each post without comments.
 
     The result equals ``posts.join(comments, key, 'left')``. Written this way
@@ -91,11 +91,12 @@ def left_join_posts_comments(posts: DataFrame, comments: DataFrame,
     come from an anti join against the distinct commented post ids, which are
     pre-aggregated on the map side.
     """
+    key = list(key)
     matched = posts.join(comments, key, "inner")
-    commented = comments.select(key).distinct()
+    commented = comments.select(*key).distinct()
     lonely = posts.join(commented, key, "left_anti")
     for f in comments.schema.fields:
-        if f.name != key:
+        if f.name not in key:
             lonely = lonely.withColumn(f.name, F.lit(None).cast(f.dataType))
     return matched.unionByName(lonely)
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -156,6 +156,35 @@ def apply_batches(target: DataFrame, staged: DataFrame, order_col: str = "run_da
     return merge_runs(with_runs(target, F.lit(ORIGIN)), rows).drop(FIRST_RUN, LAST_RUN)
 
 
+def changes(history: DataFrame, staged: DataFrame) -> DataFrame:
+    """What each run date of ``staged`` changes when its batches are merged in order.
+
+    One row for each run date and key that is new (``change`` is 'insert') or has
+    another value than before ('update'), with all columns as they are afterwards.
+    ``changed_columns`` names what an update changed, and ``old`` holds the row before
+    it. Only the stored rows whose keys recur in ``staged`` are shuffled. A key that
+    occurs twice in a run date raises DuplicateKeyError.
+    """
+    require_unique_keys(staged, KEY + ["run_date"])
+    columns = [c for c in staged.columns if c != "run_date"]
+    history = sync_schema(history, staged.drop("run_date").schema)
+    comments = staged.where(F.col("comment_id").isNotNull())
+    # a placeholder enters only with the first batch of a post that the history lacks
+    first = staged.groupBy("post_id").agg(F.min("run_date").alias("run_date"))
+    unseen = first.join(known_posts(history, first), "post_id", "left_anti")
+    placeholders = staged.where(F.col("comment_id").isNull()).join(unseen, ["post_id", "run_date"], "left_semi")
+    before = history.join(comments.select(*KEY).distinct(), KEY, "left_semi").withColumn("run_date", F.lit(ORIGIN))
+    by_run = Window.partitionBy(*KEY).orderBy("run_date")
+    versions = (before.unionByName(comments).unionByName(placeholders)
+                .withColumn("old", F.lag(F.struct(*columns)).over(by_run)).where(F.col("run_date") > F.lit(ORIGIN)))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c))
+                                        for c in columns if c not in KEY]))
+    is_new = F.col("old").isNull()
+    return (versions.withColumn("changed", changed).where(is_new | (F.size("changed") > 0))
+            .select("run_date", F.when(is_new, "insert").otherwise("update").alias("change"),
+                    F.when(~is_new, F.array_join("changed", ",")).alias("changed_columns"), *columns, "old"))
+
+
 def drop_stale_placeholders(history: DataFrame) -> DataFrame:
     """Remove placeholder rows of posts that also have comment rows."""
     commented = history.where(F.col("comment_id").isNotNull()).select("post_id").distinct()

@@ -41,6 +41,19 @@ def join_checksum(posts: DataFrame, comments: DataFrame) -> DataFrame:
                      & (F.col("comment_rows") == F.col("joined_comments"))).alias("passed")))
 
 
+def join_checksums(posts: DataFrame, comments: DataFrame, by: str) -> DataFrame:
+    """``join_checksum`` for each value of the column ``by``, in one pass."""
+    known = posts.select(by, F.col("id").alias("post_id"), F.lit(True).alias("known")).distinct()
+    matched = comments.select(by, "post_id", "id").join(known, [by, "post_id"], "left")
+    counts = (posts.groupBy(by).agg(F.count("*").alias("post_rows"), F.count_distinct("id").alias("joined_posts"))
+              .join(matched.groupBy(by).agg(F.count("*").alias("comment_rows"),
+                                            F.count_distinct(F.when(F.col("known"), F.col("id"))).alias("joined_comments")),
+                    by, "full_outer")
+              .fillna(0, ["post_rows", "joined_posts", "comment_rows", "joined_comments"]))
+    return counts.withColumn("passed", (F.col("post_rows") == F.col("joined_posts"))
+                             & (F.col("comment_rows") == F.col("joined_comments")))
+
+
 def require_checksum(result: DataFrame) -> dict:
     """Collect a one-row checksum result; raise ChecksumError if it failed."""
     row = result.first()

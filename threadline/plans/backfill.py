@@ -115,14 +115,18 @@ def _micros(col) -> F.Column:
 def backfill(spark: SparkSession, posts: DataFrame, comments: DataFrame, store: RunStateStore,
              log: RunLog, landing_root: str, k: int = 50, lookback_days: float = 2,
              zone: str = "UTC", runs_per_step: int = RUNS_PER_STEP,
-             edited_mode: str = "edit_time") -> DataFrame:
-    """Replay collection runs until every fetch is recorded; returns the log."""
+             edited_mode: str = "edit_time", kept_path: str | None = None) -> DataFrame:
+    """Replay collection runs until every fetch is recorded; returns the log.
+
+    ``kept_path`` is a folder that receives kind and id of every item that a run keeps;
+    an item comes once for each such run.
+    """
     checkpoint_root(spark)
     while True:
         # A stop may have left the store behind the log.
         store.replace(_latest_states(store.read(), log.read()))
         if not _step(spark, posts, comments, store.read(), log, landing_root, k, lookback_days, zone,
-                     runs_per_step, edited_mode):
+                     runs_per_step, edited_mode, kept_path):
             return log.read()
 
 
@@ -134,7 +138,7 @@ def _latest_states(stored: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zone,
-          runs_per_step, edited_mode) -> bool:
+          runs_per_step, edited_mode, kept_path) -> bool:
     start_state = state.select(
         "community", F.col("pipeline_run_date").alias("s_run"), F.col("extraction_start_date").alias("s_start"),
         F.col("extraction_end_date").alias("s_mark"),
@@ -183,6 +187,11 @@ def _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zo
                        timestamp_to_epoch("window_end"))
     kept_comments = latest.join(counts, ["community", "run_ts", "id"]).where(window).checkpoint()
 
+    if kept_path:
+        kept_items = kept.select(F.lit("post").alias("kind"), F.col("post_id").alias("id")).unionByName(
+            kept_comments.select(F.lit("comment").alias("kind"), "id"))
+        kept_items.write.mode("append").parquet(kept_path)
+
     run_date = local_date(F.col("run_ts"), zone)
     last_of_day = Window.partitionBy("community", "run_date").orderBy(F.col("run_ts").desc())
     landing_runs = (runs_out.select("community", "run_ts", run_date.alias("run_date"))

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline import schemas
-from threadline.functions.times import epoch_to_timestamp_exact, utc_date
+from threadline.functions.times import epoch_to_timestamp_exact, timestamp_to_epoch, utc_date, utc_date_of_epoch
 from threadline.operators import listing, threads, versions
 from threadline.operators.enrich import normalize_comments, normalize_posts
 from threadline.plans import ingest
 from threadline.plans.backfill import RUNS_PER_STEP, RunLog, backfill
-from threadline.session import work_path
+from threadline.session import path_exists, work_path
 from threadline.sources import dated, landing, tables
 from threadline.sources.state import RunStateStore
 
@@ -180,6 +180,30 @@ def backfill_handover(spark: SparkSession, root: str, cutoff=CUTOFF, run_ts=HAND
     return ingest.incremental_ingest(spark, posts, comments, store, target, run_ts, k, lookback_days, zone)
 
 
+def collection_coverage(spark: SparkSession, root: str, k: int = 50, lookback_days: float = 2,
+                        zone: str = "UTC") -> DataFrame:
+    """How many exported posts and comments of each day the daily runs keep and miss.
+
+    Counts items created after their community's stored mark; an item has the
+    community and creation time of its latest fetch.
+    """
+    posts, comments = tables.read_post_dumps(spark, root), tables.read_comment_dumps(spark, root)
+    kept_path = work_path(spark, "kept")
+    backfill(spark, posts, comments, _store_from_table(spark, root), RunLog(spark, work_path(spark, "run-log")),
+             work_path(spark, "landing"), k, lookback_days, zone, kept_path=kept_path)
+    kept = spark.createDataFrame([], "kind string, id string")
+    if path_exists(spark, kept_path):
+        kept = spark.read.schema(kept.schema).parquet(kept_path).distinct()
+    exported = versions.latest_posts(posts, ["community", "created_utc"]).withColumn("kind", F.lit("post")).unionByName(
+        versions.latest_comments(comments, ["community", "created_utc"]).withColumn("kind", F.lit("comment")))
+    marks = tables.read_extract_state(spark, root).select("community", timestamp_to_epoch("extraction_end_date").alias("mark"))
+    rows = (exported.join(marks, "community", "left").where("mark is null or created_utc > mark")
+            .join(kept.withColumn("kept", F.lit(True)), ["kind", "id"], "left"))
+    return (rows.groupBy("kind", "community", utc_date_of_epoch("created_utc").alias("day"))
+            .agg(F.count("*").alias("exported"), F.count("kept").alias("collected"))
+            .withColumn("missed", F.col("exported") - F.col("collected")))
+
+
 def import_dated_landing(spark: SparkSession, archive_root: str) -> DataFrame:
     """Take over an archive of dated files; one row per landed record."""
     target = work_path(spark, "landing")

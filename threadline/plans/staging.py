@@ -13,7 +13,7 @@ from threadline.operators import merge, quality, versions
 from threadline.operators.enrich import (left_join_posts_comments, normalize_comments,
                                          normalize_posts, staging_rows)
 from threadline.operators.threads import comment_nodes, reply_counts
-from threadline.plans import ingest
+from threadline.plans import ingest, transform
 from threadline.plans.transform import (HistoryStore, StagingArea, build_staging,
                                         consolidate_batches, daily_transform, gate)
 from threadline.session import path_exists, work_path
@@ -154,6 +154,26 @@ def replay_staging_batches(spark: SparkSession, root: str) -> DataFrame:
     return consolidate_batches(_history_store(spark, root), tables.read_staged(spark, root))
 
 
+def rebuild_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history made anew from every exported post and comment."""
+    return transform.rebuild_history(_history_store(spark, root), tables.read_post_dumps(spark, root),
+                                     tables.read_comment_dumps(spark, root), _lexicon(spark, root))
+
+
+def rescore_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history with scores and labels by the current lexicon."""
+    rows = transform.rescore_history(_history_store(spark, root), _lexicon(spark, root))
+    return rows.select(*schemas.HISTORY_KEY, "post_sentiment_score", "post_sentiment_label",
+                       "comment_sentiment_score", "comment_sentiment_label", "community")
+
+
+def history_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every insert and update that the staged run dates make to the history."""
+    feed = merge.changes(tables.read_history(spark, root), tables.read_staged(spark, root))
+    return feed.select("*", F.col("old.score").alias("old_score"),
+                       F.col("old.comment_score").alias("old_comment_score")).drop("old")
+
+
 def drop_stale_placeholders(spark: SparkSession, root: str) -> DataFrame:
     """The history without placeholders of posts that gained comments."""
     store = _history_store(spark, root)
@@ -306,3 +326,20 @@ SELECT p.id AS post_id, p.score, coalesce(p.author, 'None') AS post_author,
        c.parent_id AS comment_parent_id, c.permalink, p.community, DATE '2024-03-15' AS run_date
 FROM p LEFT JOIN c ON c.post_id = p.id
 """
+
+# The history made from all exports without its sentiment columns and reply counts.
+REBUILD_HISTORY_FIELDS_SQL = """
+WITH p AS (SELECT *, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS d FROM post_dumps
+           QUALIFY row_number() OVER (PARTITION BY id, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) ORDER BY fetched_at DESC) = 1),
+c AS (SELECT *, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS d FROM comment_dumps),
+last AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1),
+silent AS (SELECT id, min(d) AS d FROM p GROUP BY id)
+SELECT p.id AS post_id, p.score, p.title, coalesce(p.author, 'None') AS post_author,
+       last.id AS comment_id, last.score AS comment_score, last.body AS comment_body,
+       to_timestamp(floor(last.created_utc)) AS comment_created_utc, p.community
+FROM p JOIN last ON last.post_id = p.id AND last.d = p.d
+UNION ALL
+SELECT p.id, p.score, p.title, coalesce(p.author, 'None'), NULL, NULL, NULL, NULL, p.community
+FROM p JOIN silent s ON s.id = p.id AND s.d = p.d
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.post_id = p.id AND c.d = p.d)
+"""

@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline import schemas
-from threadline.functions.sentiment import Lexicon
+from threadline.functions.sentiment import Lexicon, with_sentiment
+from threadline.functions.times import utc_date
 from threadline.operators import merge
-from threadline.operators.enrich import staging_rows
-from threadline.operators.quality import join_checksum, require_checksum
+from threadline.operators.enrich import (comment_side, left_join_posts_comments, normalize_comments,
+                                         normalize_posts, post_side, staging_rows)
+from threadline.operators.quality import ChecksumError, join_checksum, join_checksums, require_checksum
+from threadline.operators.threads import comment_nodes, reply_counts
+from threadline.operators.versions import latest_by
 from threadline.plans.ingest import to_date
 from threadline.sources import landing
-from threadline.functions.times import utc_date
 from threadline.sources.folders import FolderTable
 
 STAGING_PARTITIONS = ["community", "run_date"]
@@ -125,3 +128,48 @@ def consolidate_batch(store: HistoryStore, batch: DataFrame, run_date) -> DataFr
     """Merge one batch (history columns, no run_date) as run date ``run_date``."""
     staged = batch.withColumn("run_date", F.lit(to_date(run_date)).cast("date"))
     return consolidate_batches(store, staged)
+
+
+def rebuild_history(store: HistoryStore, posts: DataFrame, comments: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Replace the history by one made from all exports, as if every run date had been merged in order.
+
+    A comment row comes from the last run date that fetched the comment, its post's
+    columns too; only these versions are scored and joined. A post keeps a placeholder
+    if its first run date brought no comments. Raises ChecksumError with the run date
+    and leaves the history alone if comments of a run date lack their post.
+    """
+    run_date = utc_date("fetched_at")
+    posts, comments = posts.withColumn("run_date", run_date), comments.withColumn("run_date", run_date)
+    fetched = latest_by(comments, ["run_date", "id"], "fetched_at", ["post_id", "parent_id"]).checkpoint()
+    listed = posts.select("run_date", "id").distinct()
+    failed = join_checksums(listed, fetched, "run_date").where("not passed").orderBy("run_date").first()
+    if failed:
+        raise ChecksumError({k: v for k, v in failed.asDict().items() if k != "passed"})
+
+    replies = reply_counts(comment_nodes(fetched, ["run_date"]), ["run_date"]).select("run_date", "id", "num_replies")
+    runs = fetched.groupBy("id").agg(F.min("run_date").alias(merge.FIRST_RUN), F.max("run_date").alias("run_date"))
+    latest = (latest_by(comments, ["id"], "fetched_at").join(replies.join(runs, ["run_date", "id"]), ["run_date", "id"]))
+
+    post_runs = fetched.select("run_date", F.col("post_id").alias("id")).distinct()
+    silent = listed.groupBy("id").agg(F.min("run_date").alias("run_date")).join(post_runs, ["run_date", "id"], "left_anti")
+    used = latest.select("run_date", F.col("post_id").alias("id")).unionByName(silent.select("run_date", "id")).distinct()
+    versions = latest_by(posts.join(used, ["run_date", "id"], "left_semi"), ["run_date", "id"], "fetched_at")
+
+    rows = left_join_posts_comments(
+        post_side(normalize_posts(versions, keep=["community", "run_date"]), lexicon, ["community", "run_date"]),
+        comment_side(normalize_comments(latest, keep=["run_date", merge.FIRST_RUN]), lexicon, ["run_date", merge.FIRST_RUN]),
+        ["post_id", "run_date"])
+    store.publish(rows.select(*schemas.HISTORY.names, F.coalesce(merge.FIRST_RUN, "run_date").alias(merge.FIRST_RUN),
+                              F.col("run_date").alias(merge.LAST_RUN)))
+    return store.read()
+
+
+def rescore_history(store: HistoryStore, lexicon: Lexicon) -> DataFrame:
+    """Score and label all texts of the history anew; placeholders keep a null comment label."""
+    stored = store.read_runs()
+    rows = with_sentiment(stored, "selftext", "post_sentiment_score", lexicon, "post_sentiment_label")
+    rows = with_sentiment(rows, "comment_body", "comment_sentiment_score", lexicon, "comment_sentiment_label")
+    label = F.when(F.col("comment_id").isNotNull(), F.col("comment_sentiment_label"))
+    score = F.when(F.col("comment_id").isNotNull(), F.col("comment_sentiment_score"))
+    store.publish(rows.withColumns({"comment_sentiment_label": label, "comment_sentiment_score": score}).select(*stored.columns))
+    return store.read()
