@@ -132,13 +132,30 @@ def test_json_exports_and_thread_records(spark, tmp_path):
     assert c.columns == [f.name for f in schemas.RAW_COMMENTS.fields]
 
 
-def test_csv_keeps_edge_white_space(spark, tmp_path):
-    rows = spark.createDataFrame([(" lead", 1), ("trail ", 2), (" a, b ", 3), ("two\nlines", 4), (None, 5)], "x string, n int")
+def test_csv_keeps_white_space_and_empty_text(spark, tmp_path):
+    rows = spark.createDataFrame([(" lead", 1), ("trail ", 2), (" a, b ", 3), ("two\nlines", 4), (None, 5), ("", 6)], "x string, n int")
     files.write_csv(rows, str(tmp_path / "csv"))
     back = files.read_csv(spark, str(tmp_path / "csv"), rows.schema)
     assert sorted(back.collect(), key=lambda r: r.n) == rows.collect()
 
 
+def test_csv_lines_are_read_apart_without_line_breaks(spark, tmp_path):
+    rows = spark.createDataFrame([("a,b", None), ("", 2), (None, 3)], "x string, n int")
+    files.write_csv(rows, str(tmp_path / "csv"))
+    back = files.read_csv(spark, str(tmp_path / "csv"), rows.schema, line_breaks=False)
+    assert back.exceptAll(rows).isEmpty() and rows.exceptAll(back).isEmpty()
+
+
+def test_catalog_tables_are_replaced(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    days = [r.run_date for r in tables.read_staged(spark, folder).groupBy("run_date").count().orderBy(F.desc("count"), "run_date").take(2)]
+    for day in days:
+        for row in staging.overwrite_staging_table(spark, folder, day).collect():
+            table = spark.table(f"threadline_staging.`{row.table_name}`")
+            assert [r.run_date for r in table.select("run_date").distinct().collect()] == [day]
+            assert table.count() == row.rows and table.columns == schemas.STAGED.names
+
+
 def test_rerun_replaces_its_whole_run_date(spark, tmp_path):
     root, day, kind = str(tmp_path / "landing"), dt.date(2024, 1, 2), "id string, community string, run_date date"
     landing.write_landing(spark.createDataFrame([("a", "x", day), ("b", "y", day), ("c", "y", dt.date(2024, 1, 1))], kind), root, "post", [day])

@@ -209,13 +209,16 @@ def write_partitioned_staging(spark: SparkSession, root: str, partition_by=("com
 
 
 def overwrite_staging_table(spark: SparkSession, root: str, day=MERGE_DAY, fmt: str = "parquet",
-                            database: str | None = None) -> DataFrame:
+                            database: str = "threadline_staging") -> DataFrame:
     """Replace each community's ``<community>_staging`` catalog table with its
-    rows of one run date; returns the rows read back per table."""
-    if database is None:
-        database = "threadline_" + work_path(spark, "db").rsplit("-", 1)[-1]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work_path(spark, 'catalog')}'")
-    batch = _batch(spark, root, day)
+    rows of one run date; returns the rows read back per table.
+
+    The batch is first written once by community, so that each table reads its own rows only.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{work_path(spark, 'catalog')}'")
+    copy = work_path(spark, "by-community")
+    files.write_partitioned(_batch(spark, root, day), copy, ["community"])
+    batch = files.read_partitioned(spark, copy, schemas.STAGED).select(*schemas.STAGED.names)
     names = [r["community"] for r in batch.select("community").distinct().collect()]
     out = []
     for name in sorted(names):

@@ -9,15 +9,22 @@ from pyspark.sql import types as T
 
 from threadline.session import clustered, path_exists
 
-# CSV dialect: header line, '"' quotes, quotes inside a field doubled, white space kept.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+# CSV dialect: header line, '"' quotes, quotes inside a field doubled, white space kept,
+# nothing between two commas for NULL and "" for an empty string.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# What the reader puts in place of a missing field; any text but the empty one would do.
+_MISSING = "\0"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             line_breaks: bool = True) -> DataFrame:
     """Read a headered CSV; without a schema, types are inferred and whole
-    numbers widened to BIGINT. Empty fields are NULL and 'NaN' is NaN."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    numbers widened to BIGINT. Missing fields are NULL and 'NaN' is NaN.
+
+    Without ``line_breaks`` inside fields, a large file is split over many tasks.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks, nullValue=_MISSING)
     if schema is not None:
         return reader.schema(schema).csv(path)
     df = reader.option("inferSchema", "true").csv(path)
@@ -28,9 +35,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headered CSV that reads back to the same rows: fields holding
-    commas, quotes or line breaks are quoted, NULL is an empty field. An empty
-    string reads back as NULL, and a row of one NULL column is an empty line,
-    which readers skip."""
+    commas, quotes or line breaks are quoted, NULL is an empty field. A row of one
+    NULL column is an empty line, which readers skip."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
