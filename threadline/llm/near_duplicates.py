@@ -31,6 +31,8 @@ GROUPS, PARTS = 16, 5
 BANDS = (1, 4, 16, 64, 256, 1024)
 #: Members of a leader that one task compares in a row.
 BLOCK = 2000
+#: Distinct sets, and shingles in them, of a part of a component that is compared with another part in one task.
+PART_SETS, PART_SHINGLES = 2000, 2_000_000
 #: Documents that are paired directly if they share a signature.
 FEW = 16
 
@@ -54,6 +56,11 @@ def signatures(features: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate(found) if found else features
 
 
+def _name(features: np.ndarray) -> np.ndarray:
+    """Two hashes that identify a set."""
+    return np.array([features.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(features))], np.uint64).view(np.int64)
+
+
 def _sketches(docs: DataFrame, key: str, text: str, width: int, similarity: float) -> DataFrame:
     """Each document's set size, two hashes that identify the set, and its signatures."""
     kind = to_arrow_type(docs.schema[key].dataType)
@@ -64,7 +71,7 @@ def _sketches(docs: DataFrame, key: str, text: str, width: int, similarity: floa
             for t in batch.column(1).to_pylist():
                 s = shingle_set(t, width)
                 sizes.append(len(s))
-                names.append(np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(s))], np.uint64).view(np.int64))
+                names.append(_name(s))
                 marks.append(signatures(s, similarity).view(np.int64))
             ends = np.cumsum([0, *map(len, marks)])
             names = np.array(names, np.int64).reshape(-1, 2)
@@ -153,7 +160,72 @@ def _rare_pairs(docs: DataFrame, chosen: DataFrame, width: int, percent: int, ke
     return pairs[0].union(pairs[1]).distinct()
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _matches(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of the ``left`` numbers are similar enough to which other sets of the ``right`` ones."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, common = np.repeat(np.arange(len(sets)), sizes), n[column] > 1
+    column, owner = (np.cumsum(n > 1) - 1)[column[common]], owner[common]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int((n > 1).sum()), 2048):
+        a, b = np.searchsorted(column, (start, start + 2048))
+        has = np.zeros((len(sets), min(2048, int(column[b - 1]) - start + 1)), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        shared += has[left] @ has[right].T
+    both = shared.astype(np.int64)
+    return (both > 0) & (100 * both >= percent * (sizes[left][:, None] + sizes[right] - both))
+
+
+def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
+    """Links of each distinct set (``sum``, ``xor``) to documents with other sets.
+
+    Linked sets share a component. A component is cut into parts, and each pair of
+    parts is compared in one task, which returns numbers of links and no pairs.
+    """
+    parts = (sets.groupBy("component_id").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).where("n > 1")
+             .select("component_id", F.ceil(F.greatest(F.col("n") / PART_SETS, F.col("size") / PART_SHINGLES)).cast("int").alias("parts")))
+    rows = (sets.join(parts, "component_id").withColumn("part", F.pmod(F.xxhash64("sum", "xor"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("component_id", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "sum", "xor", "copies", F.col("node").alias("doc")))
+    place = ["component_id", "one", "two"]
+    rows = (rows.join(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "doc").repartition(*place).sortWithinPartitions(*place)
+            .select(*place, "part", "sum", "xor", "copies", "text"))
+
+    def counted(group: tuple, members: dict) -> pa.RecordBatch:
+        part, copies = (np.array([m[i] for m in members.values()], np.int64) for i in (0, 1))
+        left, right = np.flatnonzero(part == group[1]), np.flatnonzero(part == group[2])
+        n = np.zeros(len(part), np.int64)
+        if len(left) and len(right):
+            match = _matches([m[2] for m in members.values()], left, right, percent)
+            if group[1] == group[2]:
+                np.fill_diagonal(match, False)
+            else:
+                n[right] = copies[left] @ match
+            n[left] = match @ copies[right]
+        names = np.array(list(members), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(names[:, 0]), pa.array(names[:, 1]), pa.array(n)], ["sum", "xor", "links"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, members = None, {}
+        for batch in batches:
+            for *group, part, one, two, copies, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if group != current:
+                    if members:
+                        yield counted(current, members)
+                    current, members = group, {}
+                features = shingle_set(text, width)
+                # a repeated key may bring another text
+                if _name(features).tolist() == [one, two]:
+                    members[one, two] = part, copies, features
+        if members:
+            yield counted(current, members)
+
+    return rows.mapInArrow(compare, "sum long, xor long, links long").groupBy("sum", "xor").agg(F.sum("links").alias("links"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, key: str = "doc_id", text: str = "text", count_links: bool = False) -> DataFrame:
     """Each document's set size ``n_shingles`` and component (``component_id``).
 
     Two documents link when the intersection of their sets of ``width``-word
@@ -168,6 +240,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     compares only documents that share a signature but no component yet. Where
     many components share one, as documents with a common long passage do, their
     rarest shingles pick the pairs to compare.
+
+    With ``count_links``, ``n_links`` is the number of other documents that each one
+    links with, from an exact comparison of all distinct sets in a component.
     """
     sketches = stored(_sketches(docs, key, text, width, percent / 100), "sketches")
     filled = sketches.where("n_shingles > 0 and doc is not null")
@@ -191,7 +266,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, key: str
     tried = few.union(many).distinct().join(nearest, ["leader", "member"], "left_anti")
     more = similar_pairs(docs, stored(tried, "open-pairs"), width, percent, key, text)
     roots = component_roots(close.union(more))
-    named = filled.groupBy("sum", "xor").agg(F.min("doc").alias("node")).join(roots, "node", "left").select("sum", "xor", F.coalesce("root", "node").alias("component_id"))
-    return (sketches.join(named, ["sum", "xor"], "left")
-            .select(F.col("doc").alias(key), "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id")))
+    named = (filled.groupBy("sum", "xor").agg(F.min("doc").alias("node"), F.first("n_shingles").alias("n_shingles")).join(roots, "node", "left")
+             .select("sum", "xor", "node", "n_shingles", F.coalesce("root", "node").alias("component_id")))
+    found = ["component_id"]
+    if count_links:
+        copies = filled.select("sum", "xor", "doc").distinct().groupBy("sum", "xor").agg(F.count("*").alias("copies"))
+        named = stored(named.join(copies, ["sum", "xor"]), "distinct-sets")
+        named = (named.join(_links(docs, named, width, percent, key, text), ["sum", "xor"], "left")
+                 .withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0))))
+        found.append("n_links")
+    result = sketches.join(named.select("sum", "xor", *found), ["sum", "xor"], "left")
+    links = [F.when((F.col("n_shingles") > 0) & F.col("doc").isNotNull(), F.col("n_links")).otherwise(0).alias("n_links")] if count_links else []
+    return result.select(F.col("doc").alias(key), "n_shingles",
+                         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id"), *links)

@@ -49,8 +49,8 @@ def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFra
 
 
 def shingle_components(spark: SparkSession, root: str) -> DataFrame:
-    """Groups of documents whose five-word shingles overlap by at least three quarters."""
-    return near_duplicates.near_duplicates(_table(spark, root, "documents"))
+    """Groups of documents whose five-word shingles overlap by at least three quarters, and each document's links."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), count_links=True)
 
 
 def quality_votes(spark: SparkSession, root: str) -> DataFrame:
