@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadline.llm import context_mixing, decontamination, language, mixing, near_duplicates, perplexity, quality_rules, repeats, secrets, sharding, toxicity
+from threadline.llm import (context_mixing, decontamination, divergence, fill_middle, language, mixing, near_duplicates, nearest,
+                            perplexity, quality_rules, repeats, secrets, sharding, toxicity)
 from threadline.session import work_path
 
 
@@ -95,3 +96,22 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """How well a model of six sevenths of the documents predicts each of them."""
     return context_mixing.corpus_scores(_table(spark, root, "documents").withColumn("held_out", _held_out(7)), "held_out")
+
+
+def fill_in_middle(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's training form with its middle moved to the end, and the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(_table(spark, root, "documents").select("doc_id", "text"))
+    digest = lambda c: F.sha2(c.cast("binary"), 256)
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(fill_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the words of each source differ from other sources and from its language."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    rows = _table(spark, root, "embeddings")
+    return nearest.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"))
