@@ -35,7 +35,10 @@ def test_scan_daily_prunes_to_one_partition(spark, data_dir, tmp_path):
     root = str(tmp_path / "landing")
     land_exports(spark, tables.read_post_dumps(spark, f"{data_dir}/sf0.001"),
                  tables.read_comment_dumps(spark, f"{data_dir}/sf0.001"), root)
-    df = landing.scan_daily(spark, root, "post", dt.date(2024, 2, 15), "kettle_lore")
+    assert landing.scan_daily(spark, root, "post", dt.date(2024, 2, 15), "no such community").isEmpty()
+    day = landing.read_landing(spark, root, "post").where("community = 'kettle_lore'").agg({"run_date": "max"}).first()[0]
+    df = landing.scan_daily(spark, root, "post", day, "kettle_lore")
+    assert df.count() and all(f"/community=kettle_lore/run_date={day}/" in f for f in df.inputFiles())
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain("formatted")

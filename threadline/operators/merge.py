@@ -13,6 +13,7 @@ aggregated; only a batch's own rows are.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -113,7 +114,7 @@ def with_runs(rows: DataFrame, run) -> DataFrame:
     return rows.withColumns({FIRST_RUN: run, LAST_RUN: run})
 
 
-def merge_runs(stored: DataFrame, staged: DataFrame) -> DataFrame:
+def merge_runs(stored: DataFrame, staged: DataFrame, settle: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Merge staged rows into stored ones; the order in which they come doesn't matter.
 
     Both have the columns FIRST_RUN and LAST_RUN. A comment row comes from the latest
@@ -121,25 +122,35 @@ def merge_runs(stored: DataFrame, staged: DataFrame) -> DataFrame:
     placeholder stays only if it comes from the post's first run date; the original
     history counts as a run before all others. Columns follow ``staged``. Equal keys
     within one run date must not occur.
+
+    Stored rows only meet the batch's rows. If ``settle`` writes a table and reads it
+    back, Spark knows the batch's size, and sends a small batch to the stored rows
+    instead of shuffling them.
     """
     columns = [c for c in staged.columns if c not in KEY + [FIRST_RUN, LAST_RUN]]
     stored = sync_schema(stored, staged.schema)
     # a comment takes its latest version, a placeholder its earliest
     age = F.datediff(F.col(LAST_RUN), F.lit(ORIGIN))
-    newest = (staged.groupBy(*KEY).agg(F.min(FIRST_RUN).alias(FIRST_RUN), F.max_by(
+    newest = settle(staged.groupBy(*KEY).agg(F.min(FIRST_RUN).alias(FIRST_RUN), F.max_by(
         F.struct(*columns, LAST_RUN), F.when(F.col("comment_id").isNull(), -age).otherwise(age)).alias("row"))
         .select(*KEY, FIRST_RUN, "row.*"))
+
+    posts = newest.select("post_id").distinct()
+    runs = stored.select(*KEY, FIRST_RUN).join(posts, "post_id", "left_semi").unionByName(newest.select(*KEY, FIRST_RUN))
+    stale = settle(runs.groupBy("post_id").agg(F.min(FIRST_RUN).alias("first"), F.min(F.when(F.col("comment_id").isNull(), F.col(FIRST_RUN))).alias("placeholder"))
+                   .where("placeholder > first").select(F.col("post_id").alias("stale_post")))
+    keys, stored_keys = newest.select(*KEY), stored.select(*KEY)
+    known = settle(stored_keys.join(keys, _key_condition(stored_keys, keys, KEY, True), "left_semi"))
+
     old, new = stored.alias("old"), newest.alias("new")
     same = F.col("old.post_id").eqNullSafe(F.col("new.post_id")) & F.col("old.comment_id").eqNullSafe(F.col("new.comment_id"))
     later = F.when(F.col("new.comment_id").isNull(), F.col(f"new.{LAST_RUN}") <= F.col(f"old.{LAST_RUN}")).otherwise(
         F.col(f"new.{LAST_RUN}") >= F.col(f"old.{LAST_RUN}"))
-    wins = F.col(f"old.{LAST_RUN}").isNull() | F.coalesce(later, F.lit(False))
-    merged = old.join(new, same, "full_outer").select(
+    wins = F.coalesce(later, F.lit(False))
+    kept = old.join(new, same, "left").select(
         F.least(f"old.{FIRST_RUN}", f"new.{FIRST_RUN}").alias(FIRST_RUN),
         *[F.when(wins, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in staged.columns if c != FIRST_RUN])
-    runs = stored.select(*KEY, FIRST_RUN).unionByName(newest.select(*KEY, FIRST_RUN))
-    stale = (runs.groupBy("post_id").agg(F.min(FIRST_RUN).alias("first"), F.min(F.when(F.col("comment_id").isNull(), F.col(FIRST_RUN))).alias("placeholder"))
-             .where("placeholder > first").select(F.col("post_id").alias("stale_post")))
+    merged = kept.unionByName(newest.join(known, _key_condition(newest, known, KEY, True), "left_anti"))
     return merged.join(stale, (F.col("post_id") == F.col("stale_post")) & F.col("comment_id").isNull(), "left_anti").select(*staged.columns)
 
 

@@ -196,6 +196,7 @@ def _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zo
     last_of_day = Window.partitionBy("community", "run_date").orderBy(F.col("run_ts").desc())
     landing_runs = (runs_out.select("community", "run_ts", run_date.alias("run_date"))
                     .withColumn("__r", F.row_number().over(last_of_day)).where("__r = 1").drop("__r"))
+    landed = [tuple(r) for r in landing_runs.select("community", "run_date").collect()]  # runs_per_step for each community at most
     kept_posts = (fetch_rows.join(kept.select("community", F.col("run_ts").alias("fetched_at"),
                                               F.col("post_id").alias("id")),
                                   ["community", "fetched_at", "id"], "left_semi")
@@ -204,11 +205,11 @@ def _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zo
                   .join(landing_runs, ["community", "run_ts"], "left_semi")
                   .withColumn("run_date", run_date))
     landing.write_landing(normalize_posts(kept_posts, edited_mode, keep=["community", "run_date"]),
-                          landing_root, "post")
+                          landing_root, "post", runs=landed)
     lc = (kept_comments.join(landing_runs, ["community", "run_ts"], "left_semi")
           .withColumn("run_date", run_date))
     landing.write_landing(normalize_comments(lc, "num_replies", edited_mode, keep=["community", "run_date"]),
-                          landing_root, "comment")
+                          landing_root, "comment", runs=landed)
 
     totals = kept_comments.groupBy("community", "run_ts").agg(F.count_distinct("id").alias("n"))
     log_rows = (runs_out.join(totals, ["community", "run_ts"], "left")

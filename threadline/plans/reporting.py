@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadline.operators import reports
+from threadline.functions.times import utc_date_of_epoch
+from threadline.operators import activity, reports, versions
+from threadline.session import work_path
 from threadline.sources import tables
+from threadline.sources.folders import FolderTable
 
 TERMS = ("spark", "parquet", "cron", "schema", "cluster", "bucket")
 
@@ -46,6 +49,21 @@ def approx_daily_distinct_authors(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_daily_distinct_authors(tables.read_comment_dumps(spark, root))
 
 
+def rolling_active_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Different authors of posts and comments in each community over the last 1, 7 and 28 days.
+
+    The daily summaries are stored first, by community; any other period can be
+    answered from them with ``activity.period_authors``.
+    """
+    columns = ["community", "author", "created_utc"]
+    items = (versions.latest_posts(tables.read_post_dumps(spark, root), columns)
+             .unionByName(versions.latest_comments(tables.read_comment_dumps(spark, root), columns)))
+    summaries = activity.daily_authors(items.withColumn("day", utc_date_of_epoch("created_utc")))
+    stored = FolderTable(spark, work_path(spark, "daily-authors"), ["community"])
+    stored.write(summaries, everything=True)
+    return activity.rolling_authors(stored.read(stored.schema()))
+
+
 def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_score_quantiles(tables.read_comment_dumps(spark, root))
 

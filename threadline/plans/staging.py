@@ -18,6 +18,7 @@ from threadline.plans.transform import (HistoryStore, StagingArea, build_staging
                                         consolidate_batches, daily_transform, gate)
 from threadline.session import path_exists, work_path
 from threadline.sources import files, tables
+from threadline.sources.folders import FolderTable
 from threadline.sources.state import RunStateStore
 
 TRANSFORM_DAY = dt.date(2024, 3, 15)
@@ -132,11 +133,16 @@ def merge_candidates(spark: SparkSession, root: str, day=MERGE_DAY) -> DataFrame
 
 
 def merge_upsert(spark: SparkSession, root: str, day=MERGE_DAY) -> DataFrame:
-    """Plain keyed upsert: NULL keys never match, so placeholders may repeat."""
+    """Plain keyed upsert into a stored table: NULL keys never match, so placeholders may repeat.
+
+    The result becomes the table's next version once it is complete, and is read back.
+    """
     source = _batch(spark, root, day).drop("run_date")
     merge.require_unique_keys(source, null_safe=False)
+    table = FolderTable(spark, work_path(spark, "upserted"), ["community"])
     out = merge.upsert(tables.read_history(spark, root), source, schemas.HISTORY_KEY, null_safe=False)
-    return out.select("post_id", "comment_id", "score", "comment_score", "community")
+    table.write(out, everything=True)
+    return table.read(table.schema()).select("post_id", "comment_id", "score", "comment_score", "community")
 
 
 def sync_schema(spark: SparkSession, root: str) -> DataFrame:

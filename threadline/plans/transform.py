@@ -21,8 +21,9 @@ from threadline.operators.quality import ChecksumError, join_checksum, join_chec
 from threadline.operators.threads import comment_nodes, reply_counts
 from threadline.operators.versions import latest_by
 from threadline.plans.ingest import to_date
+from threadline.session import remove, work_path
 from threadline.sources import landing
-from threadline.sources.folders import FolderTable
+from threadline.sources.folders import ConflictError, FolderTable
 
 STAGING_PARTITIONS = ["community", "run_date"]
 
@@ -47,10 +48,10 @@ class StagingArea:
 
     def publish(self, rows: DataFrame, run_date=None) -> None:
         """Replace the partitions in ``rows`` and all that was staged for ``run_date``."""
-        self.table.write(rows.select(*schemas.STAGED.names), {"run_date": [to_date(run_date)] if run_date is not None else ()})
+        self.table.write(rows.select(*schemas.STAGED.names), [{"run_date": to_date(run_date)}] if run_date is not None else ())
 
     def read(self, run_date=None) -> DataFrame:
-        return self.table.read(schemas.STAGED, {"run_date": [to_date(run_date)]} if run_date is not None else None)
+        return self.table.read(schemas.STAGED, [{"run_date": to_date(run_date)}] if run_date is not None else None)
 
 
 def daily_transform(spark: SparkSession, landing_root: str, lexicon: Lexicon, run_date,
@@ -69,59 +70,88 @@ def daily_transform(spark: SparkSession, landing_root: str, lexicon: Lexicon, ru
 
 
 class HistoryStore:
-    """The consolidated history, in a folder for each UTC creation day of posts.
+    """The consolidated history, in folders that are replaced as a whole.
 
-    A post's creation day never changes, so a daily batch reads and replaces few
-    folders. Each row also keeps the first and the last run date that supplied its
-    key, which makes merges independent of their order. A batch with a different
-    schema rewrites every day, so the table keeps one schema. A failed write leaves
-    the history as it was.
+    By default a folder holds the posts of one UTC creation day. That day never changes,
+    so a daily batch reads and replaces few folders. ``part`` names another column to
+    divide by: writers that never share a value of it never have to repeat a merge. Each
+    row also keeps the first and the last run date that supplied its key, which makes
+    merges independent of their order. A batch with a different schema rewrites
+    everything, so the table keeps one schema. A failed write leaves the history as it
+    was, and earlier versions stay readable until they expire.
 
     ``initial`` is the history to start from when ``root`` holds none yet
     (it is imported on the first merge); without it a missing history is
     empty.
     """
 
-    DAY = "post_day"
+    PART = "post_day"
 
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None = None, part: str | None = None):
         self.spark = spark
-        self.table = FolderTable(spark, root, [self.DAY])
+        self.table = FolderTable(spark, root, [self.PART])
         self.initial = initial
+        self.part = F.col(part) if part else utc_date("post_created_utc")
 
-    def read_runs(self, days: list | None = None) -> DataFrame:
-        """Rows with their run dates, of all days or the given ones."""
+    def read_runs(self, parts: list | None = None, version: int | None = None) -> DataFrame:
+        """Rows with their run dates, of the whole history or the given parts."""
         schema = self.table.schema()
         if schema:
-            return self.table.read(schema, None if days is None else {self.DAY: days}).drop(self.DAY)
+            return self.table.read(schema, None if parts is None else [{self.PART: p} for p in parts], version).drop(self.PART)
         base = self.initial if self.initial is not None else self.spark.createDataFrame([], schemas.HISTORY)
         return merge.with_runs(base, F.lit(merge.ORIGIN))
 
-    def read(self) -> DataFrame:
-        return self.read_runs().drop(merge.FIRST_RUN, merge.LAST_RUN)
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.read_runs(version=version).drop(merge.FIRST_RUN, merge.LAST_RUN)
 
-    def publish(self, rows: DataFrame, days: list | None = None) -> None:
-        """Replace the given days, or the whole history, by rows with their run dates."""
-        self.table.write(rows.withColumn(self.DAY, utc_date("post_created_utc")),
-                         {self.DAY: days or ()}, everything=days is None)
+    def publish(self, rows: DataFrame, parts: list | None = None, since: int | None = None, note: str | None = None) -> int:
+        """Replace the given parts, or the whole history, by rows with their run dates.
 
+        Raises ConflictError if one of them has changed after version ``since``.
+        """
+        return self.table.write(rows.withColumn(self.PART, self.part), [{self.PART: p} for p in parts or ()], parts is None, since, note)
 
-def consolidate_batches(store: HistoryStore, staged: DataFrame) -> DataFrame:
+    def import_initial(self, note: str | None = None) -> int:
+        """Store the history to start from as the first version, unless there is one."""
+        try:
+            return self.table.version() or self.publish(self.read_runs(), since=0, note=note)
+        except ConflictError:
+            return self.table.version()
+
+
+def consolidate_batches(store: HistoryStore, staged: DataFrame, note: str | None = None) -> DataFrame:
     """Merge staged rows (history columns + run_date) into the history.
 
-    Run dates may come in any order, in parts and repeatedly. Only the creation days
-    of the batch's posts are read and written.
+    Run dates may come in any order, in parts and repeatedly. Only the parts of the
+    history that the batch's posts belong to are read and written. If another writer
+    replaces one of them meanwhile, the merge starts again from that writer's result,
+    so neither loses rows.
     """
     merge.require_unique_keys(staged, merge.KEY + ["run_date"])
-    day_rows = staged.select(utc_date("post_created_utc")).distinct().collect()  # one row for each calendar day
-    if not day_rows:
+    touched = [r[0] for r in staged.select(store.part).distinct().collect()]  # one value for each folder
+    if not touched:
+        if note is not None:
+            store.publish(store.read_runs([]), [], note=note)
         return store.read()
     rows = merge.with_runs(staged, F.col("run_date")).drop("run_date")
-    schema = store.table.schema()
-    named = lambda fields: {f.name: f.dataType for f in fields if f.name != HistoryStore.DAY}
-    days = [r[0] for r in day_rows] if schema and named(schema.fields) == named(rows.schema.fields) else None
-    store.publish(merge.merge_runs(store.read_runs(days), rows), days)
-    return store.read()
+    named = lambda fields: {f.name: f.dataType for f in fields if f.name != HistoryStore.PART}
+    while True:
+        since, schema, work = store.table.version(), store.table.schema(), []
+
+        def settle(df: DataFrame) -> DataFrame:
+            work.append(work_path(store.spark, "merge"))
+            df.write.parquet(work[-1])
+            return store.spark.read.schema(df.schema).parquet(work[-1])
+
+        parts = touched if schema and named(schema.fields) == named(rows.schema.fields) else None
+        try:
+            store.publish(merge.merge_runs(store.read_runs(parts, since or None), rows, settle), parts, since, note)
+            return store.read()
+        except ConflictError:
+            continue
+        finally:
+            for path in work:
+                remove(store.spark, path)
 
 
 def consolidate_batch(store: HistoryStore, batch: DataFrame, run_date) -> DataFrame:

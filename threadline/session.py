@@ -7,8 +7,10 @@ all executors, so a lost executor never takes staged data with it.
 
 from __future__ import annotations
 
+import threading
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -78,6 +80,36 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         out.close()
 
 
+_renames = threading.Lock()
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file or folder unless ``target`` exists; whether it was renamed.
+
+    Of several writers with one target exactly one succeeds, wherever the file system
+    renames atomically. A local disk only excludes writers of the same driver.
+    """
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    _, old = _jvm_path(spark, source)
+    fs, new = _jvm_path(spark, target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    with _renames:
+        try:
+            context.rename(fs.makeQualified(old), fs.makeQualified(new), options)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" in str(error.java_exception.getClass()):
+                return False
+            raise
+    return True
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made in this run."""
+    fs, hpath = _jvm_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _jvm_path(spark, path)
     if not fs.exists(hpath):

@@ -6,7 +6,10 @@ run date. A run replaces its own folders; every other date stays as it was.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,34 +35,35 @@ def _table(spark: SparkSession, root: str, kind: str) -> FolderTable:
     return FolderTable(spark, kind_path(root, kind), PARTITION_COLUMNS)
 
 
-def write_landing(df: DataFrame, root: str, kind: str, run_dates: Sequence = ()) -> None:
+def write_landing(df: DataFrame, root: str, kind: str, run_dates: Sequence = (), runs: Sequence = ()) -> None:
     """Land rows (data columns plus community and run_date), replacing the
     (community, run_date) partitions present in ``df``.
 
-    Everything landed before for ``run_dates`` goes as well, so a community that
-    keeps nothing in a rerun leaves no old rows. Write errors raise and leave the
-    landing as it was.
+    Everything landed before for ``run_dates``, and for the (community, run_date) pairs
+    in ``runs``, goes as well, so a community that keeps nothing in a rerun leaves no
+    old rows. Write errors raise and leave the landing as it was.
     """
-    _table(df.sparkSession, root, kind).write(df, {"run_date": run_dates})
+    replaced = [{"run_date": d} for d in run_dates] + [{"community": c, "run_date": d} for c, d in runs]
+    _table(df.sparkSession, root, kind).write(df, replaced)
 
 
-def read_landing(spark: SparkSession, root: str, kind: str,
-                 schema: T.StructType | None = None) -> DataFrame:
+def read_landing(spark: SparkSession, root: str, kind: str, schema: T.StructType | None = None,
+                 partitions: Iterable[Mapping[str, object]] | None = None) -> DataFrame:
     """All landed rows of a kind with their partition columns (empty if none).
 
-    ``schema`` gives the data columns (default: the kind's landed fields).
+    ``schema`` gives the data columns (default: the kind's landed fields),
+    ``partitions`` the communities or run dates whose folders are read.
     """
-    return _table(spark, root, kind).read(with_partitions(schema or KIND_SCHEMAS[kind]))
+    return _table(spark, root, kind).read(with_partitions(schema or KIND_SCHEMAS[kind]), partitions)
 
 
 def scan_daily(spark: SparkSession, root: str, kind: str, run_date, community: str | None = None,
                schema: T.StructType | None = None) -> DataFrame:
-    """The landed rows of one run date (and community, if given); partition
-    filters prune the scan to those folders. Partition columns are kept."""
-    cond = F.col("run_date") == F.lit(run_date).cast("date")
-    if community is not None:
-        cond = cond & (F.col("community") == F.lit(community))
-    return read_landing(spark, root, kind, schema).where(cond)
+    """The landed rows of one run date (and community, if given), with their partition
+    columns. Only the folders of that date and community are listed and read."""
+    run_date = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
+    wanted = {"run_date": run_date} | ({"community": community} if community is not None else {})
+    return read_landing(spark, root, kind, schema, [wanted]).where(reduce(and_, [F.col(c) == F.lit(v) for c, v in wanted.items()]))
 
 
 def partition_path(root: str, community: Column, run_date: Column, kind: str) -> Column:
