@@ -43,22 +43,26 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump(F.xxhash64(key))
 
 
-def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", order: tuple[Column, Column] | None = None) -> DataFrame:
     """Add ``shard`` and a gapless ``slot`` from 0 within each shard.
 
+    Slots follow ``order`` if it is given: a column that divides the rows into
+    consecutive parts, none too large for a task, and the place within a part.
+
     Rows with a null key share one shard; columns named ``shard`` or ``slot`` are
     replaced. Rows are numbered within parts of a shard, after the counts of the
     parts before, so no task sorts a whole shard and a key that repeats often is
     spread by its text. An empty table stays empty.
     """
-    part = F.pmod(F.xxhash64(F.col(key), F.crc32(F.coalesce(F.col(text), F.lit(""))), F.lit("slot")), F.lit(SLOT_PARTS))
-    placed = docs.withColumns({"shard": shard_of(F.col(key), shards), "__part": part})
+    hashed = F.pmod(F.xxhash64(F.col(key), F.crc32(F.coalesce(F.col(text), F.lit(""))), F.lit("slot")), F.lit(SLOT_PARTS))
+    part, place = order or (hashed, F.struct(F.col(key), F.xxhash64(text)))
+    placed = docs.withColumns({"shard": shard_of(F.col(key), shards), "__part": part, "__place": place})
     before = Window.partitionBy("shard").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed.groupBy("shard", "__part").agg(F.count("*").alias("__rows"))
               .select("shard", "__part", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start")))
-    inside = Window.partitionBy("shard", "__part").orderBy(key, F.xxhash64(text))
-    # at most shards * SLOT_PARTS rows are broadcast
+    inside = Window.partitionBy("shard", "__part").orderBy("__place")
+    # without an order there are at most shards * SLOT_PARTS starts
     return (placed.withColumn("__row", F.row_number().over(inside))
-            .join(F.broadcast(starts), ["shard", "__part"])
+            .join(starts if order else F.broadcast(starts), ["shard", "__part"])
             .select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard",
                     (F.col("__start") + F.col("__row") - 1).alias("slot")))
