@@ -48,7 +48,8 @@ def _rows():
 
 @pytest.mark.parametrize("least,top", [(3, 200), (1, 5)])
 def test_divergence(spark, monkeypatch, least, top):
-    monkeypatch.setattr(divergence, "HELD_TERMS", 300)
+    monkeypatch.setattr(divergence, "READ_TERMS", 200)
+    monkeypatch.setattr(divergence, "HELD_TERMS", 500)
     monkeypatch.setattr(divergence, "BLOCK_TERMS", 16)
     rows = _rows()
     docs = spark.createDataFrame([(i % 40, *r, "x", "y", "z") for i, r in enumerate(rows)], SCHEMA).repartition(5)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +23,9 @@ from threadline.llm.storage import stored
 
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 #: Bytes of the shortest prefix; each next one is twice as long.
-FIRST_WIDTH = 2
-#: Terms of whole documents that a task holds before it adds them up.
-HELD_TERMS = 500_000
+FIRST_WIDTH = 4
+#: Terms of whole documents that a task reads at once, and that it holds before it adds them up.
+READ_TERMS, HELD_TERMS = 300_000, 2_000_000
 #: Terms whose shares are compared in one group.
 BLOCK_TERMS = 4096
 SCALE = 1_000_000_000
@@ -39,52 +40,61 @@ def _terms(docs: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms, times, owners, names = [], [], [], []
+        names, held, terms, times, docs = {}, [], [], [], []
         for batch in batches:
-            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+            for *name, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
                 found = Counter(TERM.findall(text.lower()))
                 ordered = sorted(found)
                 terms += ordered
                 times += map(found.__getitem__, ordered)
-                owners.append(len(ordered))
-                names.append((lang, source))
-                if len(terms) > HELD_TERMS:
-                    yield from _added_up(terms, times, owners, names)
-                    terms, times, owners, names = [], [], [], []
-        if terms:
-            yield from _added_up(terms, times, owners, names)
+                docs.append((names.setdefault(tuple(name), len(names)), len(ordered)))
+                if len(terms) > READ_TERMS:
+                    held.append(_with_widths(terms, times, docs))
+                    terms, times, docs = [], [], []
+                    if sum(t.num_rows for t in held) > HELD_TERMS:
+                        yield from _added_up(held, names)
+                        held = []
+        if docs:
+            yield from _added_up([*held, _with_widths(terms, times, docs)], names)
 
     return docs.mapInArrow(count, "lang string, source string, term binary, width int, docs long, n long")
 
 
-def _added_up(terms: list[bytes], times: list[int], sizes: list[int], names: list[tuple[str, str]]) -> list[pa.RecordBatch]:
-    """Counts by source, term and width from the sorted terms of each document."""
+def _with_widths(terms: list[bytes], times: list[int], docs: list[tuple[int, int]]) -> pa.Table:
+    """The sorted terms of each document with their source's number and their width."""
+    names, sizes = np.array(docs, np.int32).T
     owner = np.repeat(np.arange(len(sizes)), sizes)
     column, width, step = pa.array(terms, pa.binary()), np.full(len(terms), FIRST_WIDTH, np.int32), FIRST_WIDTH
-    same = np.append(False, owner[1:] == owner[:-1])
+    same = np.append(False, owner[1:] == owner[:-1])[: len(terms)]
     while same.any():
         start = pc.binary_slice(column, 0, step)
         same[1:] &= pc.equal(start[1:], start[:-1]).to_numpy(zero_copy_only=False)
         step *= 2
         width[same] = step
-    langs, sources = (pa.array(c, pa.string()).take(pa.array(owner)) for c in zip(*names))
-    table = pa.table({"lang": langs, "source": sources, "term": column, "width": width, "n": pa.array(times, pa.int64())})
-    added = table.group_by(["lang", "source", "term", "width"]).aggregate([("n", "count"), ("n", "sum")])
-    return added.rename_columns(["lang", "source", "term", "width", "docs", "n"]).to_batches()
+    return pa.table({"name": names[owner], "term": column, "width": width, "n": pa.array(times, pa.int64())})
+
+
+def _added_up(tables: list[pa.Table], names: dict[tuple[str, str], int]) -> list[pa.RecordBatch]:
+    """One row for each source, term and width."""
+    added = pa.concat_tables(tables).group_by(["name", "term", "width"]).aggregate([("n", "count"), ("n", "sum")])
+    langs, sources = (pa.array(c, pa.string()).take(added["name"]) for c in zip(*names))
+    return pa.table([langs, sources, *added.columns[1:]], names=["lang", "source", "term", "width", "docs", "n"]).to_batches()
 
 
 def frequent_terms(terms: DataFrame, least: int) -> DataFrame:
     """The ``lang`` and ``term`` of terms in at least ``least`` documents of a language."""
-    width, kept, left = FIRST_WIDTH, None, terms
+    width, found, left = FIRST_WIDTH, [], terms
     while True:
-        prefix = F.substring("term", 1, width)
-        if kept is not None:
-            left = terms.withColumn("prefix", F.substring("term", 1, width // 2)).join(kept, ["lang", "prefix"], "left_semi")
-        counted = (left.where(F.col("width") <= width).groupBy("lang", prefix.alias("prefix"))
+        counted = (left.where(F.col("width") <= width).groupBy("lang", F.substring("term", 1, width).alias("prefix"))
                    .agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least))
         kept = stored(counted.select("lang", "prefix"), "prefixes")
-        if kept.where(F.octet_length("prefix") == width).isEmpty():
-            return kept.withColumnRenamed("prefix", "term")
+        # a shorter prefix is a whole term
+        found.append(kept.where(F.octet_length("prefix") < width))
+        open_ = kept.where(F.octet_length("prefix") == width)
+        if open_.isEmpty():
+            return reduce(DataFrame.union, found).withColumnRenamed("prefix", "term")
+        left = (terms.where(F.octet_length("term") >= width).withColumn("prefix", F.substring("term", 1, width))
+                .join(open_.hint("shuffle_hash"), ["lang", "prefix"], "left_semi"))
         width *= 2
 
 
@@ -113,17 +123,20 @@ def source_divergence(docs: DataFrame, least: int = 3, top: int = 200, text: str
     rows = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang, "lang"), (source, "source"), (text, "text"))])
     terms = stored(_terms(rows), "terms")
     kept = frequent_terms(terms, least)
-    counts = stored(terms.join(kept, ["lang", "term"], "left_semi").groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "term-counts")
+    everywhere = Window.partitionBy("lang", "term")
+    counts = (terms.join(kept.hint("shuffle_hash"), ["lang", "term"], "left_semi").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"))
+              .withColumn("lang_n", F.sum("n").over(everywhere)))
+    counts = stored(counts, "term-counts")
 
-    vocabulary = counts.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = (rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(vocabulary, "lang", "left")
+    groups = (rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
+              .join(kept.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left")
+              .join(totals.groupBy("lang").agg(F.sum("total").alias("lang_total")), "lang", "left")
               .select("lang", "source", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("total", "terms", "lang_total")]))
     groups = stored(groups, "sources")
     shares = counts.join(groups, ["lang", "source"]).withColumn("p", _share(F.col("n"), F.col("total"), F.col("terms")))
 
-    overall = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    telling = (shares.join(overall, ["lang", "term"]).withColumn("q", _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")))
+    telling = (shares.withColumn("q", _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")))
                .where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").cast("string").alias("item"), _departure(F.col("p"), F.col("q")).alias("value")))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     telling = telling.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
