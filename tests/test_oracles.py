@@ -17,6 +17,7 @@ CASES = [
     (collection.count_replies, collection.COUNT_REPLIES_SQL),
     (collection.comment_depth, collection.COMMENT_DEPTH_SQL),
     (collection.project_posts, collection.PROJECT_POSTS_SQL),
+    (collection.post_version_periods, collection.POST_VERSION_PERIODS_SQL),
     (collection.project_comments, collection.PROJECT_COMMENTS_SQL),
     (collection.top_listing, collection.TOP_LISTING_SQL),
     (collection.filter_post_window, collection.FILTER_POST_WINDOW_SQL),

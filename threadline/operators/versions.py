@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,3 +62,20 @@ def latest_comment_versions(comments: DataFrame) -> DataFrame:
             .agg(F.max_by(F.struct(*cols), "fetched_at").alias("v"),
                  F.count_distinct("fetched_at").alias("fetches"))
             .select("id", *[F.col(f"v.{c}").alias(c) for c in cols], "fetches"))
+
+
+def version_periods(fetches: DataFrame, key: str, columns: Sequence[str], at: str = "fetched_at") -> DataFrame:
+    """Every state that a record went through, with the period in which it held.
+
+    A fetch opens a period if one of ``columns`` differs from the fetch before; a state
+    that comes back later gets a period of its own. Returns ``key``, ``version`` (from
+    1), ``valid_from``, ``valid_to`` (null for the current state), ``fetches`` and
+    ``columns``. Fetches of one record must have different times.
+    """
+    in_order, state = Window.partitionBy(key).orderBy(at), F.struct(*columns)
+    opened = (~F.lag(state).over(in_order).eqNullSafe(state)).cast("long")
+    periods = (fetches.select(key, at, state.alias("__state"), opened.alias("__opened"))
+               .withColumn("version", F.sum("__opened").over(in_order))
+               .groupBy(key, "version").agg(F.min(at).alias("valid_from"), F.count("*").alias("fetches"), F.min_by("__state", at).alias("__state")))
+    next_one = F.lead("valid_from").over(Window.partitionBy(key).orderBy("version"))
+    return periods.select(key, "version", "valid_from", next_one.alias("valid_to"), "fetches", *[f"__state.{c}" for c in columns if c != key])

@@ -81,6 +81,13 @@ def project_posts(spark: SparkSession, root: str, edited_mode: str = "edit_time"
     return normalize_posts(tables.read_post_dumps(spark, root), edited_mode)
 
 
+def post_version_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each post with its period, so that any past moment can be looked up."""
+    fetches = normalize_posts(versions.distinct_fetches(tables.read_post_dumps(spark, root)), keep=["fetched_at"])
+    return versions.version_periods(fetches, "id", schemas.POST_FIELDS).select(
+        "id", "version", "valid_from", "valid_to", "fetches", "title", "score", "num_comments", "author", "edited")
+
+
 def project_comments(spark: SparkSession, root: str, edited_mode: str = "edit_time") -> DataFrame:
     """The 11 normalised comment fields per distinct fetch, with reply counts
     over the whole table."""
@@ -363,6 +370,16 @@ SELECT id, title, score, num_comments, coalesce(author, 'None') AS author, creat
 FROM post_dumps
 """
 
+POST_VERSION_PERIODS_SQL = f"""
+WITH p AS ({PROJECT_POSTS_SQL.replace("SELECT id", "SELECT DISTINCT fetched_at, id")}),
+f AS (SELECT id, fetched_at, struct_pack({", ".join(f"{c} := {c}" for c in schemas.POST_FIELDS)}) AS s FROM p),
+o AS (SELECT *, lag(s) OVER (PARTITION BY id ORDER BY fetched_at) IS DISTINCT FROM s AS opened FROM f),
+v AS (SELECT *, count(*) FILTER (WHERE opened) OVER (PARTITION BY id ORDER BY fetched_at) AS version FROM o),
+g AS (SELECT id, version, min(fetched_at) AS valid_from, count(*) AS fetches, arg_min(s, fetched_at) AS s FROM v GROUP BY id, version)
+SELECT id, version, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY version) AS valid_to, fetches,
+       s.title, s.score, s.num_comments, s.author, s.edited FROM g
+"""
+
 TOP_LISTING_SQL = """
 SELECT DISTINCT community, fetched_at, id, listing_pos, rnk AS rank FROM (
   SELECT *, dense_rank() OVER (PARTITION BY community, fetched_at ORDER BY listing_pos, id) AS rnk
