@@ -4,7 +4,7 @@ returns, on the regular tables and on the odd copy (nulls, repeats)."""
 import pytest
 
 from helpers import assert_same_rows, duck
-from threadline.plans import collection, fields, passengers, reporting, staging
+from threadline.plans import collection, deletions, fields, passengers, reporting, staging
 from threadline.streaming import jobs as streams
 
 CASES = [
@@ -71,6 +71,9 @@ CASES = [
     (passengers.impute_median, passengers.IMPUTE_MEDIAN_SQL),
     (passengers.write_csv, passengers.WRITE_CSV_SQL),
     (passengers.parquet_round_trip, passengers.PARQUET_ROUND_TRIP_SQL),
+    (reporting.trending_words, reporting.TRENDING_WORDS_SQL),
+    (deletions.purge_deleted_content, deletions.PURGE_DELETED_CONTENT_SQL),
+    (streams.closed_days_from_files, streams.CLOSED_DAYS_SQL),
     (streams.daily_activity_from_files, streams.STREAM_DAILY_ACTIVITY_SQL),
 ]
 

@@ -187,12 +187,11 @@ def backfill_handover(spark: SparkSession, root: str, cutoff=CUTOFF, run_ts=HAND
     return ingest.incremental_ingest(spark, posts, comments, store, target, run_ts, k, lookback_days, zone)
 
 
-def collection_coverage(spark: SparkSession, root: str, k: int = 50, lookback_days: float = 2,
-                        zone: str = "UTC") -> DataFrame:
-    """How many exported posts and comments of each day the daily runs keep and miss.
+def exported_items(spark: SparkSession, root: str, k: int = 50, lookback_days: float = 2, zone: str = "UTC") -> DataFrame:
+    """Exported posts and comments created after their community's stored mark.
 
-    Counts items created after their community's stored mark; an item has the
-    community and creation time of its latest fetch.
+    Each has its ``kind``, ``id``, and the community and creation time of its latest fetch.
+    ``kept`` is true if a daily run keeps it, and null if all runs miss it.
     """
     posts, comments = tables.read_post_dumps(spark, root), tables.read_comment_dumps(spark, root)
     kept_path = work_path(spark, "kept")
@@ -204,9 +203,15 @@ def collection_coverage(spark: SparkSession, root: str, k: int = 50, lookback_da
     exported = versions.latest_posts(posts, ["community", "created_utc"]).withColumn("kind", F.lit("post")).unionByName(
         versions.latest_comments(comments, ["community", "created_utc"]).withColumn("kind", F.lit("comment")))
     marks = tables.read_extract_state(spark, root).select("community", timestamp_to_epoch("extraction_end_date").alias("mark"))
-    rows = (exported.join(marks, "community", "left").where("mark is null or created_utc > mark")
+    return (exported.join(marks, "community", "left").where("mark is null or created_utc > mark")
             .join(kept.withColumn("kept", F.lit(True)), ["kind", "id"], "left"))
-    return (rows.groupBy("kind", "community", utc_date_of_epoch("created_utc").alias("day"))
+
+
+def collection_coverage(spark: SparkSession, root: str, k: int = 50, lookback_days: float = 2,
+                        zone: str = "UTC") -> DataFrame:
+    """How many exported posts and comments of each day the daily runs keep and miss."""
+    return (exported_items(spark, root, k, lookback_days, zone)
+            .groupBy("kind", "community", utc_date_of_epoch("created_utc").alias("day"))
             .agg(F.count("*").alias("exported"), F.count("kept").alias("collected"))
             .withColumn("missed", F.col("exported") - F.col("collected")))
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadline.functions.times import utc_date_of_epoch
-from threadline.operators import activity, reports, versions
+from threadline.operators import activity, attention, reports, trends, versions
 from threadline.session import work_path
 from threadline.sources import tables
 from threadline.sources.folders import FolderTable
@@ -80,6 +81,21 @@ def author_reply_network(spark: SparkSession, root: str) -> DataFrame:
     return reports.author_reply_network(tables.read_post_dumps(spark, root), tables.read_comment_dumps(spark, root))
 
 
+def author_attention(spark: SparkSession, root: str) -> DataFrame:
+    """How much attention each author draws, by who answers them."""
+    return attention.author_attention(author_reply_network(spark, root))
+
+
+def trending_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words of each community and week whose use grew most."""
+    posts = versions.latest_posts(tables.read_post_dumps(spark, root), ["community", "created_utc", "title", "selftext"])
+    comments = versions.latest_comments(tables.read_comment_dumps(spark, root), ["community", "created_utc", "body"])
+    items = posts.select("community", "created_utc", F.concat_ws(" ", "title", "selftext").alias("text")).unionByName(
+        comments.select("community", "created_utc", F.col("body").alias("text")))
+    week = F.date_sub(F.next_day(utc_date_of_epoch("created_utc"), "Mon"), 7)
+    return trends.trending_words(items.withColumn("week", week))
+
+
 def first_rows(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return reports.first_rows(tables.read_history(spark, root), n).select("post_id", "comment_id", "score")
 
@@ -219,6 +235,24 @@ SELECT c.author, a.author AS answered_author, count(*) AS replies,
 FROM c JOIN answered a ON a.name = c.parent_id WHERE c.author IS NOT NULL AND a.author IS NOT NULL GROUP BY 1, 2
 """
 
+TRENDING_WORDS_SQL = f"""
+WITH items AS (
+  SELECT community, created_utc, concat_ws(' ', title, selftext) AS text FROM (
+    SELECT * FROM post_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1)
+  UNION ALL
+  SELECT community, created_utc, body FROM ({_LATEST_COMMENTS_SQL})),
+weekly AS (SELECT community, CAST(date_trunc('week', to_timestamp(created_utc) AT TIME ZONE 'UTC') AS DATE) AS week, text FROM items),
+counts AS (SELECT community, week, word, count(*) AS items FROM (
+    SELECT community, week, unnest(list_distinct([lower(x) for x in regexp_extract_all(text, '\\pL+')])) AS word
+    FROM weekly) GROUP BY ALL),
+grown AS (SELECT c.*, coalesce(p.items, 0) AS previous_items, c.items / (coalesce(p.items, 0) + 1) AS growth
+  FROM counts c LEFT JOIN counts p ON p.community = c.community AND p.word = c.word AND p.week = c.week - 7
+  WHERE c.items > coalesce(p.items, 0) AND (c.community, c.week) IN (SELECT (community, week + 7) FROM weekly))
+SELECT community, week, row_number() OVER (PARTITION BY community, week ORDER BY growth DESC, word) AS rank,
+       word, items, previous_items, growth
+FROM grown QUALIFY rank <= 10
+"""
+
 FIRST_ROWS_SQL = """
 SELECT post_id, comment_id, score FROM thread_history
 ORDER BY post_id ASC NULLS FIRST, comment_id ASC NULLS FIRST LIMIT 3

@@ -31,7 +31,8 @@ def kind_path(root: str, kind: str) -> str:
     return f"{root.rstrip('/')}/{kind}"
 
 
-def _table(spark: SparkSession, root: str, kind: str) -> FolderTable:
+def landing_table(spark: SparkSession, root: str, kind: str) -> FolderTable:
+    """The stored posts or comments, with all their versions."""
     return FolderTable(spark, kind_path(root, kind), PARTITION_COLUMNS)
 
 
@@ -44,7 +45,7 @@ def write_landing(df: DataFrame, root: str, kind: str, run_dates: Sequence = (),
     old rows. Write errors raise and leave the landing as it was.
     """
     replaced = [{"run_date": d} for d in run_dates] + [{"community": c, "run_date": d} for c, d in runs]
-    _table(df.sparkSession, root, kind).write(df, replaced)
+    landing_table(df.sparkSession, root, kind).write(df, replaced)
 
 
 def read_landing(spark: SparkSession, root: str, kind: str, schema: T.StructType | None = None,
@@ -54,7 +55,7 @@ def read_landing(spark: SparkSession, root: str, kind: str, schema: T.StructType
     ``schema`` gives the data columns (default: the kind's landed fields),
     ``partitions`` the communities or run dates whose folders are read.
     """
-    return _table(spark, root, kind).read(with_partitions(schema or KIND_SCHEMAS[kind]), partitions)
+    return landing_table(spark, root, kind).read(with_partitions(schema or KIND_SCHEMAS[kind]), partitions)
 
 
 def scan_daily(spark: SparkSession, root: str, kind: str, run_date, community: str | None = None,
