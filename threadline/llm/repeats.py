@@ -23,6 +23,8 @@ LENGTH = 100
 GRAM = 32
 #: Texts are indexed in pieces of this many bytes, so that a place fits beside a hash.
 PIECE = 1 << 22
+#: Passages around a gram with more entries than this are compared one by one.
+CROWD = 1000
 
 
 def anchors(data: bytes) -> tuple[np.ndarray, ...]:
@@ -84,25 +86,58 @@ def _partly_repeated(texts: DataFrame, open_: DataFrame) -> DataFrame:
     """Repeated passages among entries with equal grams in different surroundings.
 
     The covered bytes travel to the gram's task and are read in the order of the
-    corpus, so a passage that was seen before starts earlier.
+    corpus, so a passage that was seen before starts earlier. A gram in very many
+    surroundings would fill that task: its passages travel on their own, by their
+    hashes, and those that a batch of texts repeats are settled before the shuffle.
     """
     name, kind = texts.schema["doc"].dataType.simpleString(), to_arrow_type(texts.schema["doc"].dataType)
+    types = {"doc": kind, "gram": pa.int64(), "at": pa.int64(), "end": pa.int64(), "data": pa.binary()}
+
+    def single(docs: list, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        """A row for each passage that is new to the batch, and for each run of known ones, with its end."""
+        rank = {d: i for i, d in enumerate(sorted(set(docs)))}
+        owner, at, hashes = map(np.concatenate, zip(*found))
+        ranks = np.array([rank[d] for d in docs], np.int64)[owner]
+        order = np.lexsort((at, ranks, hashes))
+        known = np.zeros(len(order), bool)
+        known[order[1:]] = hashes[order][1:] == hashes[order][:-1]
+        new, old = np.flatnonzero(~known), np.flatnonzero(known)
+        opens = np.ones(len(old), bool)
+        opens[1:] = (np.diff(old) != 1) | (np.diff(at[old]) != 1) | (np.diff(owner[old]) != 0)
+        first, last = old[opens], old[np.append(opens[1:], True)[: len(old)]]
+        rows = np.concatenate([new, first])
+        ends = pa.array(np.concatenate([np.zeros(len(new), np.int64), at[last] + LENGTH]), mask=np.arange(len(rows)) < len(new))
+        keys = np.concatenate([hashes[new], mix((ranks[first] * 2**24 + at[first]).view(np.uint64))]).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(docs, kind).take(pa.array(owner[rows])), pa.array(keys), pa.array(at[rows]), ends,
+                                           pa.nulls(len(rows), pa.binary())], list(types))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, e["gram"], e["at"], data[e["at"] : e["at"] + e["passages"] + LENGTH - 1])
-                    for doc, text, entries in zip(*(c.to_pylist() for c in batch.columns)) for data in (text.encode(),) for e in entries]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((kind, pa.int64(), pa.int64(), pa.binary()))],
-                                             ["doc", "gram", "at", "data"])
+            docs, whole, found = batch.column("doc").to_pylist(), [], []
+            for i, (text, entries) in enumerate(zip(batch.column("text").to_pylist(), batch.column("entries").to_pylist())):
+                data = text.encode()
+                for e in entries:
+                    part = data[e["at"] : e["at"] + e["passages"] + LENGTH - 1]
+                    if e["crowded"]:
+                        hashes = window_hashes(part, LENGTH)
+                        found.append((np.full(len(hashes), i), np.arange(len(hashes)) + e["at"], hashes))
+                    else:
+                        whole.append((docs[i], e["gram"], e["at"], None, part))
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in whole], t) for i, t in enumerate(types.values())], list(types))
+            if found:
+                yield single(docs, found)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, seen = None, set()
         for batch in batches:
             found = []
-            for doc, gram, at, data in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, gram, at, end, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if end is not None:
+                    found.append((doc, at, end))
+                    continue
                 if gram != current:
                     current, seen = gram, set()
-                hashes = window_hashes(data, LENGTH).tolist()
+                hashes = [gram] if data is None else window_hashes(data, LENGTH).tolist()
                 old = [i for i, h in enumerate(hashes) if h in seen]
                 seen.update(hashes)
                 if old:
@@ -110,9 +145,9 @@ def _partly_repeated(texts: DataFrame, open_: DataFrame) -> DataFrame:
                     found += [(doc, at + old[a], at + old[b - 1] + LENGTH) for a, b in zip([0, *breaks], [*breaks, len(old)])]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in found], t) for i, t in enumerate((kind, pa.int64(), pa.int64()))], ["doc", "start", "end"])
 
-    entries = open_.groupBy("doc").agg(F.collect_list(F.struct("gram", "at", "passages")).alias("entries"))
-    pieces = texts.join(entries, "doc").select("doc", "text", "entries").mapInArrow(cut, f"doc {name}, gram long, at long, data binary")
-    return (pieces.repartition("gram").sortWithinPartitions("gram", "doc", "at").select("doc", "gram", "at", "data")
+    entries = open_.groupBy("doc").agg(F.collect_list(F.struct("gram", "at", "passages", "crowded")).alias("entries"))
+    pieces = texts.join(entries, "doc").select("doc", "text", "entries").mapInArrow(cut, f"doc {name}, gram long, at long, end long, data binary")
+    return (pieces.repartition("gram").sortWithinPartitions("gram", "doc", "at").select("doc", "gram", "at", "end", "data")
             .mapInArrow(compare, f"doc {name}, start long, end long"))
 
 
@@ -130,8 +165,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     lag = lambda c: F.lag(c).over(before)
     entries = (_entries(texts.where("doc is not null"))
                .withColumns({"again": F.col("known") | F.coalesce((lag("around") == F.col("around")) & ~((lag("doc") == F.col("doc")) & (lag("at") == F.col("at"))), F.lit(False)),
-                             "mixed": F.min("around").over(inside) != F.max("around").over(inside)})
-               .where("again or mixed").select("doc", "gram", "at", "passages", "again"))
+                             "mixed": F.min("around").over(inside) != F.max("around").over(inside),
+                             "crowded": F.count("*").over(inside) > CROWD})
+               .where("again or mixed").select("doc", "gram", "at", "passages", "again", "crowded"))
     entries = stored(entries, "repeats")
     spans = (entries.where("again").select("doc", F.col("at").alias("start"), (F.col("at") + F.col("passages") + LENGTH - 1).alias("end"))
              .union(_partly_repeated(texts, entries.where("not again"))))
