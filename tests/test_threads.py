@@ -46,6 +46,7 @@ def test_counts_match_a_walk_with_one_row_per_comment(spark, monkeypatch):
     for node in parents:
         while node := parents[node]:
             want[node] += 1
+    # every comment is written twice at most, then only those with unfinished replies
     sizes, checkpoint = [], threads._checkpoint
 
     def counted(df):
@@ -56,4 +57,4 @@ def test_counts_match_a_walk_with_one_row_per_comment(spark, monkeypatch):
     monkeypatch.setattr(threads, "_checkpoint", counted)
     nodes = _nodes(spark, [(i, f"t1_{p}" if p else "t3_p") for i, p in parents.items()])
     assert {r.id: r.num_replies for r in threads.reply_counts(nodes).collect()} == want
-    assert set(sizes) == {len(parents)}
+    assert max(sizes) == len(parents) and sizes == sorted(sizes, reverse=True) and sizes.count(len(parents)) == 2

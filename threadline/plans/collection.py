@@ -61,19 +61,18 @@ def latest_comment_versions(spark: SparkSession, root: str) -> DataFrame:
     return versions.latest_comment_versions(tables.read_comment_dumps(spark, root))
 
 
-def _comment_nodes(spark: SparkSession, root: str) -> DataFrame:
-    latest = versions.latest_comments(tables.read_comment_dumps(spark, root), ["post_id", "parent_id"])
-    return threads.comment_nodes(latest)
+def _latest_links(spark: SparkSession, root: str) -> DataFrame:
+    return versions.latest_comments(tables.read_comment_dumps(spark, root), ["post_id", "parent_id"])
 
 
 def count_replies(spark: SparkSession, root: str) -> DataFrame:
     """Replies at every depth for every comment (latest parent links)."""
-    return threads.reply_counts(_comment_nodes(spark, root))
+    return threads.reply_counts(threads.comment_links(_latest_links(spark, root)))
 
 
 def comment_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth, chain top and completeness of every comment."""
-    return threads.depth_and_root(_comment_nodes(spark, root))
+    return threads.depth_and_root(threads.comment_nodes(_latest_links(spark, root)))
 
 
 def project_posts(spark: SparkSession, root: str, edited_mode: str = "edit_time") -> DataFrame:
@@ -92,7 +91,7 @@ def project_comments(spark: SparkSession, root: str, edited_mode: str = "edit_ti
     """The 11 normalised comment fields per distinct fetch, with reply counts
     over the whole table."""
     comments = tables.read_comment_dumps(spark, root)
-    counts = threads.reply_counts(threads.comment_nodes(
+    counts = threads.reply_counts(threads.comment_links(
         versions.latest_comments(comments, ["post_id", "parent_id"])))
     rows = versions.distinct_fetches(comments).join(counts.select("id", "num_replies"), "id", "left")
     return normalize_comments(rows, "num_replies", edited_mode, keep=["fetched_at"])
