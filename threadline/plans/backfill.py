@@ -33,9 +33,9 @@ from pyspark.sql import types as T
 from threadline.functions.times import (MICROS_PER_DAY, day_start, local_date, timestamp_to_epoch)
 from threadline.operators.enrich import normalize_comments, normalize_posts
 from threadline.operators.listing import in_window, top_listing
-from threadline.operators.threads import comment_nodes, reply_counts
+from threadline.operators.threads import comment_links, reply_counts
 from threadline.operators.versions import latest_by
-from threadline.session import checkpoint_root
+from threadline.session import checkpoint_root, settled
 from threadline.sources import landing
 from threadline.sources.state import RunStateStore
 from threadline.sources.versioned import VersionedTable
@@ -149,7 +149,7 @@ def _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zo
             .select("community", F.col("fetched_at").alias("run_ts")))
     w = Window.partitionBy("community").orderBy("run_ts")
     runs = runs.withColumn("seq", F.row_number().over(w).cast("long"))
-    runs = runs.where(F.col("seq") <= runs_per_step).checkpoint()
+    runs = settled(runs.where(F.col("seq") <= runs_per_step), "runs")
     if runs.isEmpty():
         return False
 
@@ -169,23 +169,24 @@ def _step(spark, posts, comments, state, log, landing_root, k, lookback_days, zo
     fold_in = (top.unionByName(markers).join(run_info, ["community", "run_ts"])
                .join(st, "community", "left").drop("run_ts"))
     lookback_us = int(round(lookback_days * MICROS_PER_DAY))
-    folded = fold_in.groupBy("community").applyInPandas(_fold_runs(lookback_us), _FOLD_OUT).checkpoint()
+    folded = settled(fold_in.groupBy("community").applyInPandas(_fold_runs(lookback_us), _FOLD_OUT), "folded-runs")
 
     runs_out = folded.join(run_info.select("community", "seq", "end_us"), ["community", "seq"]).select(
         "community", "seq", F.timestamp_micros("run_us").alias("run_ts"),
         F.timestamp_micros("start_us").alias("window_start"),
         F.timestamp_micros("end_us").alias("window_end"),
         F.timestamp_micros("mark_us").alias("extraction_end_date"), "total_posts", "kept_ids")
-    kept = runs_out.select("community", "run_ts", "window_start", "window_end",
-                           F.explode("kept_ids").alias("post_id"))
-    tree = (comments.drop("community").join(kept, "post_id")
-            .where(F.col("fetched_at") <= F.col("run_ts")))
-    latest = latest_by(tree, ["community", "run_ts", "id"], "fetched_at")
-    counts = reply_counts(comment_nodes(latest, ["community", "run_ts"]), ["community", "run_ts"]).select(
-        "community", "run_ts", "id", "num_replies")
+    kept = settled(runs_out.select("community", "run_ts", "window_start", "window_end", F.explode("kept_ids").alias("post_id")), "kept-posts")
+    # Comments are fetched after their post was created, and thus after the window began.
+    first, last = kept.agg(F.unix_micros(F.min("window_start")), F.unix_micros(F.max("run_ts"))).first()
+    moment = lambda us: F.timestamp_micros(F.lit(us).cast("long"))
+    fetched = comments.drop("community").where((F.col("fetched_at") > moment(first)) & (F.col("fetched_at") <= moment(last)))
+    tree = fetched.join(kept, "post_id").where(F.col("fetched_at") <= F.col("run_ts"))
+    key = ["community", "run_ts", "id"]
+    counts = reply_counts(comment_links(latest_by(tree, key, "fetched_at", ["post_id", "parent_id"]), key[:2]), key[:2]).select(*key, "num_replies")
     window = in_window(F.col("created_utc"), timestamp_to_epoch("window_start"),
                        timestamp_to_epoch("window_end"))
-    kept_comments = latest.join(counts, ["community", "run_ts", "id"]).where(window).checkpoint()
+    kept_comments = settled(latest_by(tree, key, "fetched_at").join(counts, key).where(window), "kept-comments")
 
     if kept_path:
         kept_items = kept.select(F.lit("post").alias("kind"), F.col("post_id").alias("id")).unionByName(
