@@ -9,11 +9,11 @@ from threadline import schemas
 from threadline.functions.sentiment import Lexicon
 from threadline.functions.times import utc_date
 from threadline.operators.enrich import comment_side, left_join_posts_comments, normalize_comments, normalize_posts, post_side
-from threadline.operators.threads import comment_nodes, reply_counts
+from threadline.operators.threads import comment_links, reply_counts
 from threadline.operators.versions import latest_comments, latest_posts
 from threadline.plans.collection import exported_items
 from threadline.plans.transform import HistoryStore, consolidate_batches, gate
-from threadline.session import work_path
+from threadline.session import settled, work_path
 from threadline.sources import tables
 
 
@@ -27,11 +27,13 @@ def missed_rows(posts: DataFrame, comments: DataFrame, missed: DataFrame, lexico
     Raises ChecksumError if the join of posts and comments would lose or repeat any.
     """
     ids = lambda kind: missed.where(F.col("kind") == kind).select("id")
-    replies = reply_counts(comment_nodes(latest_comments(comments, ["post_id", "parent_id"]))).select("id", "num_replies")
+    # ids decide what is needed before any text moves
     known = posts.select(F.col("id").alias("post_id")).distinct()
-    answers = latest_comments(comments.join(ids("comment"), "id", "left_semi")).join(known, "post_id", "left_semi").join(replies, "id")
+    replies = reply_counts(comment_links(latest_comments(comments, ["post_id", "parent_id"])))
+    wanted = settled(replies.join(ids("comment"), "id", "left_semi").join(known, "post_id", "left_semi").select("id", "num_replies"), "wanted")
+    answers = settled(latest_comments(comments.join(wanted.select("id"), "id", "left_semi")).join(wanted, "id"), "answers")
     used = ids("post").unionByName(answers.select(F.col("post_id").alias("id"))).distinct()
-    threads = latest_posts(posts.join(used, "id", "left_semi"))
+    threads = settled(latest_posts(posts.join(used, "id", "left_semi")), "threads")
     gate(threads, answers)
     fetched = utc_date("fetched_at")
     rows = left_join_posts_comments(
@@ -45,12 +47,10 @@ def recover_missed_items(spark: SparkSession, root: str) -> DataFrame:
 
     The stored run state is left alone, so the next daily run continues as planned.
     """
-    missed, staged = work_path(spark, "missed"), work_path(spark, "recovered")
-    exported_items(spark, root).where("kept is null").select("kind", "id").write.parquet(missed)
+    missed = settled(exported_items(spark, root).where("kept is null").select("kind", "id"), "missed")
     rows = missed_rows(tables.read_post_dumps(spark, root), tables.read_comment_dumps(spark, root),
-                       spark.read.schema("kind string, id string").parquet(missed), Lexicon.from_table(tables.read_lexicon(spark, root)))
-    rows.write.parquet(staged)
-    rows = spark.read.schema(schemas.STAGED).parquet(staged)
+                       missed, Lexicon.from_table(tables.read_lexicon(spark, root)))
+    rows = settled(rows, "recovered")
     consolidate_batches(HistoryStore(spark, work_path(spark, "history"), initial=tables.read_history(spark, root)), rows)
     return rows.select("post_id", "comment_id", "community", "score", "comment_score", "comment_num_replies",
                        "post_sentiment_label", "comment_sentiment_label")
