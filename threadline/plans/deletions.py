@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadline.operators.versions import latest_by
@@ -28,18 +28,28 @@ def deleted_items(exports: DataFrame) -> DataFrame:
     return latest_by(exports, ["id"], "fetched_at", ["author"]).where("author is null").select("id")
 
 
+def _differs(values: Mapping[str, str | None]) -> Column:
+    return reduce(or_, [~F.col(c).eqNullSafe(F.lit(v)) for c, v in values.items()])
+
+
 def _clear(rows: DataFrame, rules: Sequence[tuple[str, DataFrame, Mapping[str, str | None]]]) -> DataFrame:
     """``rows`` with the values of deleted items replaced; ``cleared`` tells which rows changed."""
     names, changed = rows.columns, F.lit(False)
     for i, (key, ids, values) in enumerate(rules):
         rows = rows.join(ids.select(F.col("id").alias(key), F.lit(True).alias(f"__deleted{i}")), key, "left")
-        differs = reduce(or_, [~F.col(c).eqNullSafe(F.lit(v)) for c, v in values.items()])
-        rows = rows.withColumn(f"__changed{i}", F.coalesce(F.col(f"__deleted{i}") & differs, F.lit(False)))
+        rows = rows.withColumn(f"__changed{i}", F.coalesce(F.col(f"__deleted{i}") & _differs(values), F.lit(False)))
         rows = rows.withColumns({c: F.when(F.col(f"__changed{i}"), F.lit(v)).otherwise(F.col(c)) for c, v in values.items()})
         changed = changed | F.col(f"__changed{i}")
     return rows.select(*names, changed.alias("cleared"))
 
 
+def _folders_to_clear(table: FolderTable, rows: DataFrame, rules: Sequence[tuple[str, DataFrame, Mapping[str, str | None]]]) -> list[dict]:
+    """The folders that hold values of deleted items. Only ids are joined, no texts."""
+    found = [rows.where(_differs(values)).select(*table.columns, F.col(key).alias("id")).join(ids, "id", "left_semi").select(*table.columns)
+             for key, ids, values in rules]
+    return [r.asDict() for r in reduce(DataFrame.union, found).distinct().collect()]  # one row for each folder
+
+
 def purge(table: FolderTable, rules: Sequence[tuple[str, DataFrame, Mapping[str, str | None]]]) -> list[str]:
     """Clear the values of deleted items in a table, and delete the files that still hold them.
 
@@ -51,8 +61,7 @@ def purge(table: FolderTable, rules: Sequence[tuple[str, DataFrame, Mapping[str,
     schema = table.schema()
     while schema:
         since = table.version()
-        found = _clear(table.read(schema, version=since), rules).where("cleared").select(*table.columns).distinct()
-        parts = [r.asDict() for r in found.collect()]  # one row for each folder
+        parts = _folders_to_clear(table, table.read(schema, version=since), rules)
         try:
             if parts:
                 table.write(_clear(table.read(schema, parts, since), rules).drop("cleared"), parts, since=since)
