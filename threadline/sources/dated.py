@@ -30,4 +30,4 @@ def read_dated(spark: SparkSession, root: str, kind: str) -> DataFrame:
 def import_dated(spark: SparkSession, archive_root: str, landing_root: str) -> None:
     """Land a whole archive; importing again replaces, and the archive stays as it is."""
     for kind in landing.KIND_SCHEMAS:
-        landing.write_landing(read_dated(spark, archive_root, kind), landing_root, kind)
+        landing.write_landing(read_dated(spark, archive_root, kind), landing_root, kind, grouped=True)
