@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadline.llm import decontamination, mixing, near_duplicates, perplexity, sharding, toxicity
+from threadline.llm import decontamination, mixing, near_duplicates, sharding, toxicity
 from threadline.llm.storage import stored
 
 SHARDS = 24
@@ -19,8 +19,7 @@ SHARDS = 24
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that read unlike trusted text of their language, toxic ones, and empty ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    trusted = perplexity.trusted_documents(docs, labels)
-    model, insults = perplexity.PerplexityModel(trusted), toxicity.ToxicityModel(trusted, toxicity.toxic_documents(docs, labels))
+    model, insults = toxicity.quality_models(docs, labels)
     return docs.where((model.perplexity(F.col("text")) <= model.limit(F.col("lang"))) & ~insults.toxic(F.col("text")))
 
 

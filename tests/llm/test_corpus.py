@@ -231,6 +231,15 @@ def test_toxic_documents_are_found_by_labels_of_others(spark, data_dir):
     assert seen.where(nothing.toxic(F.col("text"))).count() == 0
 
 
+def test_all_labelled_documents_train_the_models(spark):
+    """A made-up corpus in which every seventh text is toxic; one key has two labels and one has none."""
+    docs = spark.range(12_001).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.lit("en").alias("lang"))
+    labels = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"), (F.col("id") % 7 == 0).cast("int").alias("toxic"))
+    labels = labels.union(labels.where("doc_id = 1"))
+    assert perplexity.trusted_documents(docs, labels).count() == labels.where("toxic = 0").count() - 1 == 10_285
+    assert toxicity.toxic_documents(docs, labels).count() == labels.where("toxic = 1").count()
+
+
 def test_pipeline(spark, data_dir):
     folder = f"{data_dir}/odd"
     left = corpus_pipeline.run(spark, folder)
