@@ -196,6 +196,22 @@ def test_long_unknown_words_cost_their_spelling(spark):
     assert all(bits[i] > 4 for i in noise) and bits[0] < 2
 
 
+def test_known_words_are_predicted_from_the_words_before(spark):
+    """Made-up texts, in which each word is always followed by the same one."""
+    ring = [f"w{i}" for i in range(60)]
+    turned = lambda k: ring[k:] + ring[:k]
+    rows = [(i, " ".join(turned(i % 60)), False) for i in range(300)]
+    rows += [(1000, " ".join(turned(7)), True), (1001, " ".join(random.Random(3).sample(ring, 60)), True)]
+    scored = context_mixing.corpus_scores(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"), "held_out")
+    score = {r.doc_id: r.score for r in scored.where("held_out").collect()}
+    assert score[1000] > 0.5 * score[1001]
+
+
+def test_number_predictions_are_a_distribution():
+    counts = np.random.default_rng(0).poisson(0.05, (context_mixing.NUMBERS * context_mixing.FAR, context_mixing.NUMBERS))
+    assert np.allclose((10.0 ** context_mixing.number_scores(counts)).sum(axis=1), 1, atol=1e-3)
+
+
 def test_shards_keep_the_training_order(spark, tmp_path):
     rows = [(i * 7919 % 1000, f"text {i}", None, "web") for i in range(1000)] + [(1, "text", None, "web")] * 3
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/a")
