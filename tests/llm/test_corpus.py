@@ -256,6 +256,16 @@ def test_all_labelled_documents_train_the_models(spark):
     assert toxicity.toxic_documents(docs, labels).count() == labels.where("toxic = 1").count()
 
 
+def test_a_rare_language_keeps_its_own_limit(spark, tmp_path):
+    """Made-up texts, thousands of plain ones and two of random letters in another language; all are trusted."""
+    ids = [r.id for r in spark.range(6000).orderBy(F.xxhash64("id")).collect()]
+    rng, rare = random.Random(5), ids[-2:]
+    rows = [(i, "".join(rng.choices("bcdfghjklmnpqrstvwxz", k=300)), "xx") if i in rare else (i, "a few plain words " * 5, "en") for i in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r.doc_id for r in corpus_pipeline.keep_fluent(spark, docs, str(tmp_path)).where("lang = 'xx'").collect()} == set(rare)
+
+
 def test_pipeline(spark, data_dir):
     folder = f"{data_dir}/odd"
     left = corpus_pipeline.run(spark, folder)
