@@ -60,3 +60,18 @@ def test_divergence(spark, monkeypatch, least, top):
 
 def test_no_rows(spark):
     assert divergence.source_divergence(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_term_comes_once_for_each_source(spark):
+    """Made-up texts in which a word comes alone, after one with the same beginning, and after one with a longer common beginning."""
+    docs = spark.createDataFrame([("en", "web", t) for t in ["basement", "baseball basement", "basement", "basements"]], "lang string, source string, text string").coalesce(1)
+    rows = {bytes(r.term): (r.width, r.docs, r.first, r.n) for r in divergence._terms(docs).collect()}
+    assert rows == {b"basement": (8, 3, 2, 3), b"baseball": (8, 1, 1, 1), b"basements": (8, 1, 1, 1)}
+    assert divergence._terms(docs).count() == len(rows)
+
+
+def test_shares_are_exact_for_any_count(spark):
+    counts = [(n, 10**15 + 7, 12345) for n in (0, 1, 8_999_999_999, 9_000_000_000, 10**15)]
+    rows = spark.createDataFrame(counts, "n long, total long, terms long")
+    got = [r[0] for r in rows.select(divergence._share(*map(rows.__getitem__, rows.columns))).collect()]
+    assert got == [1 + 10**9 * (n + 1) // (total + terms) for n, total, terms in counts]
