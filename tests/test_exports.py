@@ -2,8 +2,8 @@
 
 import datetime as dt
 
-from threadline.plans import exports
-from threadline.sources import landing
+from threadline.plans import exports, ingest
+from threadline.sources import folders, landing
 from threadline.sources.folders import FolderTable
 
 POST = '{"id":"%s","score":%s,"community":"c","title":"t","created_utc":1.7e9,"fetched_at":"2024-03-0%dT06:00:00.123456Z"}'
@@ -36,3 +36,25 @@ def test_damaged_lines_are_set_aside(spark, tmp_path):
     _write(root, "post", 1, [POST % ("b", 1, 1)])
     got = {tuple(r) for r in exports.land_lines(spark, str(root), *places).collect()}
     assert got == {("post", "c", day, "landed", 1, 1), ("post", "c", later, "malformed", 1, None), ("comment", "c", day, "landed", 1, 3)}
+
+
+def test_long_texts_are_not_dealt_out_again_to_write_them(spark, tmp_path, monkeypatch):
+    _write(tmp_path / "in", "post", 1, [POST % ("a", 5, 1)])
+    _write(tmp_path / "in", "comment", 1, [COMMENT % "a", "{"])
+    dealt, clustered = [], folders.clustered
+    monkeypatch.setattr(folders, "clustered", lambda rows, columns: dealt.extend(rows.columns) or clustered(rows, columns))
+    assert exports.land_lines(spark, str(tmp_path / "in"), str(tmp_path / "landing"), str(tmp_path / "quarantine")).count() == 3
+    assert not {"body", "line"} & set(dealt)
+
+
+def test_a_large_run_date_is_landed_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "COMMENTS_PER_PART", 3)
+    at = dt.datetime(2024, 3, 1, 6, tzinfo=dt.timezone.utc)
+    made = [(str(i), "b", "t3_p" if i == 0 else f"t1_{i - 1}", "p", "c", at) for i in range(10)]
+    made += [made[4], ("0", "b", "t3_p", "p", "c", at + dt.timedelta(days=1))]
+    fields = "id string, body string, parent_id string, post_id string, community string, fetched_at timestamp"
+    comments = spark.createDataFrame(made, fields).selectExpr(
+        "*", "'x' author", "1.7e9D created_utc", "1L score", "'False' edited", "false stickied", "'l' permalink")
+    posts = spark.createDataFrame([], exports.RAW["post"])
+    rows = ingest.normalized_exports(posts, comments)[1]
+    assert sorted((r.run_date.day, int(r.id), r.num_replies) for r in rows.collect()) == [*((1, i, 9 - i) for i in range(10)), (2, 0, 0)]

@@ -50,11 +50,12 @@ def land_lines(spark: SparkSession, root: str, landing_root: str, quarantine_roo
     dates = {kind: [r[0] for r in rows.select("run_date").distinct().collect()] for kind, rows in lines.items()}
     whole = [rows.where("reason is null").select(*[F.col(f"record.{c}") for c in RAW[kind].names]) for kind, rows in lines.items()]
     for kind, rows in zip(RAW, normalized_exports(*whole)):
-        landing.write_landing(rows, landing_root, kind, run_dates=dates[kind])
+        landing.write_landing(rows, landing_root, kind, run_dates=dates[kind], grouped=kind == "comment")
 
     aside = FolderTable(spark, quarantine_root, ["kind", "run_date"])
     damaged = [rows.where("reason is not null").select("community", "file", "line", "reason", F.lit(kind).alias("kind"), "run_date") for kind, rows in lines.items()]
-    aside.write(damaged[0].union(damaged[1]), [{"kind": k, "run_date": d} for k in RAW for d in dates[k]])
+    # the lines of a file have one run date, so they are written where they are read
+    aside.write(damaged[0].union(damaged[1]), [{"kind": k, "run_date": d} for k in RAW for d in dates[k]], grouped=True)
 
     key = ["kind", "community", "run_date", "outcome"]
     found = (aside.read(T.StructType.fromDDL(QUARANTINE)).withColumnRenamed("reason", "outcome").groupBy(*key)
